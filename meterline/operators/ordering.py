@@ -18,13 +18,16 @@ from meterline.session import checkpoint_root
 
 _POSITION_BITS = 33
 
-# Event order: time, then trip id (nulls first), pickup before dropoff, then zone (nulls first).
-EVENT_ORDER = [
-    F.col("event_time").asc_nulls_first(),
-    F.col("trip_id").asc_nulls_first(),
-    F.when(F.col("event_type") == "pickup", 0).otherwise(1).asc(),
-    F.col("location_id").asc_nulls_first(),
-]
+
+
+def event_order() -> list[Column]:
+    """Event order: time, then trip id (nulls first), pickup before dropoff, then zone (nulls first)."""
+    return [
+        F.col("event_time").asc_nulls_first(),
+        F.col("trip_id").asc_nulls_first(),
+        F.when(F.col("event_type") == "pickup", 0).otherwise(1).asc(),
+        F.col("location_id").asc_nulls_first(),
+    ]
 
 
 def number_in_order(df: DataFrame, order: list[Column], seq_col: str = "seq") -> DataFrame:

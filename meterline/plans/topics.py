@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.timecols import instant_seconds, weekday_name, weekday_num
 from meterline.operators import latest, quality, rollups
-from meterline.operators.ordering import EVENT_ORDER, first_in_order, number_in_order
+from meterline.operators.ordering import event_order, first_in_order, number_in_order
 from meterline.plans.common import daily_records, end_records, hourly_records, start_records
 from meterline.session import run_folder
 from meterline.sources.tables import read_table
@@ -294,12 +294,12 @@ def _topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All topic events in global event-time order with a gap-free ``seq``."""
-    return number_in_order(_topic_events(spark, data_dir), EVENT_ORDER)
+    return number_in_order(_topic_events(spark, data_dir), event_order())
 
 
 def first_events(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` earliest topic events, as previewed before sending."""
-    return first_in_order(_topic_events(spark, data_dir), EVENT_ORDER, k)
+    return first_in_order(_topic_events(spark, data_dir), event_order(), k)
 
 
 def start_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
