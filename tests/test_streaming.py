@@ -98,3 +98,26 @@ def test_live_run_raises_alerts(spark, sf0001):
     alerts = streams.live_trip_alerts(spark, sf0001)
     assert set(alerts.columns) >= {"day_start", "anomaly_type", "z_score"}
     assert alerts.where(F.col("z_score") <= 1.5).count() == 0
+
+
+def test_late_hour_counts_while_its_day_is_open(spark, scratch):
+    """Made-up hourly records: a late hour joins its open day, a re-send is ignored."""
+
+    def rec(hour, count, offset):
+        start = f"2025-02-{1 + hour // 24:02d}T{hour % 24:02d}:00:00.000Z"
+        return (None, json.dumps({"hour_start": start, "trip_count": count}), "hourly-counts", 0, offset)
+
+    batches = [[rec(0, 1, 0), rec(5, 1, 1)], [rec(23, 1, 2)], [rec(3, 5, 3), rec(3, 7, 4)], [rec(26, 1, 5)],
+               [rec(4, 1, 6)], [rec(50, 1, 7)]]
+    src = f"{scratch}/src"
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, "key string, value string, topic string, partition int, offset long").withColumn(
+            "timestamp", F.current_timestamp()
+        ).coalesce(1).write.parquet(f"{src}/batch-{i:04d}")
+    days = stages.closed_days(read_topic_stream(spark, src, max_files_per_trigger=1))
+    run_stage(days, FanOut().add(table_writer(f"{scratch}/out")), f"{scratch}/ck", "late_hours")
+    got = sorted(
+        (r["day_start"].day, r["daily_trip_count"], r["hours_with_data"])
+        for r in read_rows(spark, f"{scratch}/out", streams.DAILY_ROW).collect()
+    )
+    assert got == [(1, 9, 5), (2, 1, 1)]
