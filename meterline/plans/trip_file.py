@@ -365,8 +365,9 @@ def event_replay_schedule(spark: SparkSession, data_dir: str, speed: int = 3600)
 
     The schedule is written partitioned by ``slice_id`` with each slice in
     event-time order, so a replaying reader takes the slice folders in
-    ascending order; the written table is returned. Range partitioning on
-    ``(slice_id, event_time)`` splits a crowded slice over several tasks.
+    ascending order. Range partitioning on ``(slice_id, event_time)`` splits a
+    crowded slice over several tasks. The schedule itself is returned; reading
+    the written folders back would only add a listing of every slice folder.
     """
     trip_events = events.trip_events(events.trips_with_ids(spark, trip_path(data_dir)))
     schedule = events.replay_schedule(trip_events, speed)
@@ -377,4 +378,4 @@ def event_replay_schedule(spark: SparkSession, data_dir: str, speed: int = 3600)
         .write.partitionBy("slice_id")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(*events.EVENT_COLUMNS, "release_ms", F.col("slice_id").cast("long"))
+    return schedule
