@@ -136,6 +136,6 @@ def append_text(lines: DataFrame, folder: str, batch_id: int = 0, column: str =
     Lines keep the order of ``lines``; a retried batch overwrites its own
     sub-folder instead of appending twice.
     """
-    lines.select(F.col(column).alias("value")).coalesce(1).write.mode("overwrite").text(
+    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(
         f"{folder.rstrip('/')}/batch-{batch_id:012d}"
     )

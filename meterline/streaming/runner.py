@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.sources.topics import append_text, write_topic
+from meterline.sources.topics import append_text, write_kafka, write_topic
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -64,13 +64,30 @@ def topic_writer(folder: str, topic: str, encode: Callable[[DataFrame], DataFram
     return write
 
 
+def kafka_writer(bootstrap_servers: str, topic: str, encode: Callable[[DataFrame], DataFrame]) -> BatchWriter:
+    """Publish each batch, encoded to ``(key, value)``, to a Kafka topic (needs the connector).
+
+    Kafka writes are at least once; the daily stage keeps the first record
+    per hour, so a re-sent hour does not count twice downstream.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_kafka(encode(batch), bootstrap_servers, topic)
+
+    return write
+
+
 def report_writer(
     folder: str, render: Callable[[DataFrame], DataFrame], order_col: str, column: str = "line"
 ) -> BatchWriter:
-    """Append each batch's report text, in ``order_col`` order, to a text report folder."""
+    """Append each batch's report text, in ``order_col`` order, to a text report folder.
+
+    A batch's report holds one line per window it closed, so it is sorted in
+    one task; no range sampling is needed.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_text(render(batch).orderBy(order_col), folder, batch_id, column)
+        append_text(render(batch).coalesce(1).sortWithinPartitions(order_col), folder, batch_id, column)
 
     return write
 

@@ -121,3 +121,14 @@ def test_late_hour_counts_while_its_day_is_open(spark, scratch):
         for r in read_rows(spark, f"{scratch}/out", streams.DAILY_ROW).collect()
     )
     assert got == [(1, 9, 5), (2, 1, 1)]
+
+
+def test_backfill_resumed_on_its_run_folder_repeats_nothing(spark, sf0001, scratch):
+    root = f"{scratch}/backfill"
+    first = streams.trip_alert_backfill(spark, sf0001, root).collect()
+    hours = read_rows(spark, f"{root}/tables/hourly", streams.HOURLY_ROW).count()
+    days = read_rows(spark, f"{root}/tables/daily", streams.DAILY_ROW).count()
+    again = streams.trip_alert_backfill(spark, sf0001, root).collect()
+    assert sorted(first) == sorted(again)
+    assert read_rows(spark, f"{root}/tables/hourly", streams.HOURLY_ROW).count() == hours > 0
+    assert read_rows(spark, f"{root}/tables/daily", streams.DAILY_ROW).count() == days > 0
