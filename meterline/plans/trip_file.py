@@ -151,6 +151,20 @@ ZONE_WEEKDAY_ANOMALIES_SQL = (
     "WHERE PULocationID IS NOT NULL GROUP BY 1, 2), " + _alerts_sql("dd", "location_id")
 )
 
+ZONE_INCREMENTAL_ANOMALIES_SQL = (
+    f"WITH {_PICKUPS}, dd AS (SELECT PULocationID AS location_id, s - s % 86400 AS ds, count(*) AS x FROM p "
+    "WHERE PULocationID IS NOT NULL GROUP BY 1, 2), "
+    "st AS (SELECT *, dayname(make_timestamp(ds * 1000000)) AS wd, count(*) OVER w AS n, avg(x) OVER w AS m, "
+    "stddev_pop(x) OVER w AS sd, sum(CAST(x AS HUGEINT)) OVER w AS s1, sum(CAST(x AS HUGEINT) * x) OVER w AS s2 "
+    "FROM dd WINDOW w AS (PARTITION BY location_id, dayname(make_timestamp(ds * 1000000)) ORDER BY ds "
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) "
+    "SELECT location_id, make_timestamp(ds * 1000000) AS day_start, wd AS day_of_week, "
+    "CASE WHEN x > m THEN 'HIGH' ELSE 'LOW' END AS anomaly_type, CAST(x AS BIGINT) AS actual_trips, "
+    "m AS expected_trips, sd AS stddev, abs(x - m) / sd AS z_score, (x - m) / m * 100 AS percent_diff, "
+    "n AS history_count FROM st WHERE n >= 2 AND n * s2 - s1 * s1 > 0 "
+    "AND 4 * (n * x - s1) * (n * x - s1) > 9 * (n * s2 - s1 * s1)"
+)
+
 HOURLY_REPORT_LINES_SQL = (
     f"WITH {_PICKUPS}, {_HOURS} SELECT make_timestamp(hs * 1000000) AS hour_start, "
     "'HOURLY_COUNT: Hour ' || strftime(make_timestamp(hs * 1000000), '%Y-%m-%d %H:%M:%S') || '.0 to ' || "
@@ -336,6 +350,19 @@ def zone_weekday_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_incremental_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, the live detector over daily pickups: one day per batch, true variance.
+
+    Each zone-day is scored against that zone's weekday statistics as they
+    stood once the day was absorbed, so it shows which zones a live run
+    would have flagged and when. The windows run per zone and weekday, which
+    spreads the work over hundreds of groups instead of seven.
+    """
+    days = _daily_pickups(spark, data_dir, keys=["location_id"])
+    alerts = anomaly.incremental_anomalies(days, "x", "day_start", keys=["location_id"], variance="exact")
+    return alerts.select("location_id", *anomaly.ALERT_COLUMNS)
+
+
 def hourly_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report: one line per hour, appended in hour order to a text report."""
     lines = hourly_lines(_hourly(spark, data_dir))
