@@ -99,23 +99,35 @@ def run_stage(
     name: str,
     trigger: dict | None = None,
     wait: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stage query writing through ``sink`` with its own checkpoint.
 
     ``trigger`` defaults to ``{"availableNow": True}``, which takes all
     available input and stops; pass ``{"processingTime": "1 second"}`` for a
     live run. With ``wait`` the call returns after an ``availableNow`` run
-    has finished.
+    has finished. ``state_partitions`` sets the number of state-store
+    partitions of a new query (a query keeps the number its checkpoint
+    recorded); stages whose state is bounded by the calendar need few.
     """
     trigger = trigger or {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.queryName(name)
         .outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    if state_partitions:
+        spark = stream.sparkSession
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    else:
+        query = writer.start()
     if wait and trigger.get("availableNow"):
         query.awaitTermination()
     return query
