@@ -132,3 +132,13 @@ def test_backfill_resumed_on_its_run_folder_repeats_nothing(spark, sf0001, scrat
     assert sorted(first) == sorted(again)
     assert read_rows(spark, f"{root}/tables/hourly", streams.HOURLY_ROW).count() == hours > 0
     assert read_rows(spark, f"{root}/tables/daily", streams.DAILY_ROW).count() == days > 0
+
+
+def test_stage_metrics_count_rows_dropped_behind_the_watermark(spark, scratch):
+    hours_of(spark, scratch, [[100], [3700], [300], [400], [7300]])
+    root = f"{scratch}/metrics-run"
+    src = f"{scratch}/src"
+    query = streams.hourly_stage(spark, read_topic_stream(spark, src, max_files_per_trigger=1), root)
+    metrics = json.loads(spark.read.text(f"{root}/metrics/hourly/run-{query.runId}").first()[0])
+    assert metrics["input_rows"] == 5
+    assert metrics["rows_dropped_by_watermark"] >= 1
