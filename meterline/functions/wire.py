@@ -65,11 +65,15 @@ def is_json_object(value: Column | str) -> Column:
 
 
 def decode(value: Column | str, schema: T.StructType) -> Column:
-    """Parse ``value`` text with a fixed schema; the result is a struct, never null."""
+    """Parse ``value`` text with a fixed schema.
+
+    The struct is null for null or empty text, and its fields then read as
+    null like those of any other text that is not a JSON object. Only the
+    fields a query uses are parsed: Catalyst prunes the schema of
+    ``from_json`` to the fields selected from it.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(value, schema, {"mode": "PERMISSIVE", "timeZone": "UTC"})
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.coalesce(parsed, empty)
+    return F.from_json(value, schema, {"mode": "PERMISSIVE", "timeZone": "UTC"})
 
 
 def decode_trip_start(records: DataFrame) -> DataFrame:
