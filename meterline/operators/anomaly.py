@@ -10,8 +10,9 @@ The baseline can be the whole history, or it can grow batch by batch as
 records arrive ("incremental"). The incremental form offers two variances:
 
 * ``exact`` - the true population variance of everything absorbed so far.
-* ``collapsed`` - the original detector's formula, which replaces the earlier
-  observations by ``n0`` copies of their mean and so forgets their spread:
+* ``collapsed`` - a formula that replaces the earlier observations by ``n0``
+  copies of their mean and so forgets their spread; it reproduces alert logs
+  produced with that formula:
   ``var = (n0 (m0 - mean)^2 + sum_batch (x - mean)^2) / n``.
 
 Both only need per-weekday prefix sums ordered by batch, so they run as

@@ -1,4 +1,4 @@
-"""The weekday detector: golden alerts of the original detector, variants and edge cases."""
+"""The weekday detector: golden alerts of the collapsed variance, variants and edge cases."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from meterline.sources.topics import read_topic_stream
 from meterline.streaming import detector
 from meterline.streaming.runner import FanOut, read_rows, run_stage, table_writer
 
-# Daily trip counts of February 2025 (with 31 January) as logged by the original
-# detector's consumer, one row per week starting on a Friday.
+# Daily trip counts of February 2025 (with 31 January) from a logged run of a
+# collapsed-variance detector, one row per week starting on a Friday.
 GOLDEN_WEEKS = [
     ("2025-01-31", [29, 148649, 123646, 98476, 119863, 128369, 126082]),
     ("2025-02-07", [138099, 146049, 123431, 108569, 125526, 128920, 142760]),
@@ -21,7 +21,7 @@ GOLDEN_WEEKS = [
     ("2025-02-21", [133980, 141862, 108970, 97348, 115804, 128974, 144052]),
 ]
 
-# Alerts the original detector logged: day, type, actual, mean, stddev, z, percent, history.
+# Alerts that detector logged: day, type, actual, mean, stddev, z, percent, history.
 GOLDEN_ALERTS = {
     "A": ("2025-02-10", "HIGH", 108569, "99742", "5291", "1.67", "8.9", 4),
     "B": ("2025-02-11", "HIGH", 125526, "119637", "3696", "1.59", "4.9", 4),
@@ -33,7 +33,7 @@ GOLDEN_ALERTS = {
     "H": ("2025-02-23", "LOW", 108970, "117443", "4892", "1.73", "-7.2", 4),
 }
 
-# Runs of the original pipeline: first-batch end, value of 1 February (None keeps the table's,
+# Logged runs: first-batch end, value of 1 February (None keeps the table's,
 # and keeps 31 January), and the alerts raised when fed as two batches.
 GOLDEN_RUNS = [
     ("2025-02-09", None, "ABCD"),
