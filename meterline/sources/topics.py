@@ -2,7 +2,7 @@
 
 A topic record has the Kafka shape ``key, value, topic, partition, offset,
 timestamp``. Where no broker is available a topic is a folder of Parquet
-files with the same columns; the Kafka functions keep the same contract for
+files with the same columns; the Kafka functions keep the same interface for
 deployments that have the connector.
 
 File topics written here are idempotent per micro-batch: batch ``b`` always
