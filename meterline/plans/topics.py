@@ -54,17 +54,17 @@ def _trip_topic_decoded(table: str, zone: str, prefix: str, name: str) -> str:
     )
 
 
-_STARTS = _trip_topic_decoded("start_messages", "PULocationID", "start", "dec")
-_ENDS = _trip_topic_decoded("end_messages", "DOLocationID", "end", "dece")
+STARTS_CTE = _trip_topic_decoded("start_messages", "PULocationID", "start", "dec")
+ENDS_CTE = _trip_topic_decoded("end_messages", "DOLocationID", "end", "dece")
 
-_HOURLY_DECODED = (
+HOURLY_DECODED_CTE = (
     f"{_objects('hourly_messages', False)}, dec AS (SELECT value, v, partition, \"offset\", "
     f"{_json_instant('$.hour_start')} AS hour_start, {_json_int('$.trip_count', 'BIGINT')} AS trip_count, "
     f"{_json_instant('$.first_trip_time')} AS first_trip_time, "
     f"{_json_instant('$.last_trip_time')} AS last_trip_time FROM r)"
 )
 
-_DAILY_DECODED = (
+DAILY_DECODED_CTE = (
     f"{_objects('daily_messages', False, ', timestamp')}, dec AS (SELECT value, v, partition, \"offset\", timestamp, "
     f"{_json_instant('$.day_start')} AS day_start, {_json_int('$.daily_trip_count', 'BIGINT')} AS daily_trip_count, "
     f"{_json_int('$.hours_with_data', 'BIGINT')} AS hours_with_data, "
@@ -73,39 +73,39 @@ _DAILY_DECODED = (
 )
 
 TRIP_START_DECODE_SQL = (
-    f"WITH {_STARTS} SELECT partition, \"offset\", trip_id, start_location_id, "
+    f"WITH {STARTS_CTE} SELECT partition, \"offset\", trip_id, start_location_id, "
     "make_timestamp(secs * 1000000) AS start_time FROM dec"
 )
 
 TRIP_END_DECODE_SQL = (
-    f"WITH {_ENDS} SELECT partition, \"offset\", trip_id, end_location_id, "
+    f"WITH {ENDS_CTE} SELECT partition, \"offset\", trip_id, end_location_id, "
     "make_timestamp(secs * 1000000) AS end_time FROM dece"
 )
 
 HOURLY_MESSAGE_DECODE_SQL = (
-    f"WITH {_HOURLY_DECODED} SELECT partition, \"offset\", hour_start, trip_count, first_trip_time, "
+    f"WITH {HOURLY_DECODED_CTE} SELECT partition, \"offset\", hour_start, trip_count, first_trip_time, "
     "last_trip_time FROM dec"
 )
 
 DAILY_MESSAGE_DECODE_SQL = (
-    f"WITH {_DAILY_DECODED} SELECT partition, \"offset\", day_start, daily_trip_count, hours_with_data, "
+    f"WITH {DAILY_DECODED_CTE} SELECT partition, \"offset\", day_start, daily_trip_count, hours_with_data, "
     "first_trip_of_day, last_trip_of_day FROM dec"
 )
 
 DAILY_WEEKDAY_TAGS_SQL = (
-    f"WITH {_DAILY_DECODED} SELECT partition, \"offset\", day_start, daily_trip_count, "
+    f"WITH {DAILY_DECODED_CTE} SELECT partition, \"offset\", day_start, daily_trip_count, "
     "dayname(day_start) AS day_of_week, CAST(dayofweek(day_start) + 1 AS INTEGER) AS day_of_week_num "
     "FROM dec WHERE day_start IS NOT NULL"
 )
 
 START_TOPIC_HOURLY_COUNTS_SQL = (
-    f"WITH {_STARTS} SELECT make_timestamp((secs - secs % 3600) * 1000000) AS hour_start, count(*) AS trip_count, "
+    f"WITH {STARTS_CTE} SELECT make_timestamp((secs - secs % 3600) * 1000000) AS hour_start, count(*) AS trip_count, "
     "make_timestamp(min(secs) * 1000000) AS first_trip_time, make_timestamp(max(secs) * 1000000) AS last_trip_time "
     "FROM dec WHERE secs IS NOT NULL GROUP BY secs - secs % 3600"
 )
 
 START_TOPIC_DAILY_COUNTS_SQL = (
-    f"WITH {_STARTS}, h AS (SELECT secs - secs % 3600 AS hs, count(*) AS c, min(secs) AS fs, max(secs) AS ls "
+    f"WITH {STARTS_CTE}, h AS (SELECT secs - secs % 3600 AS hs, count(*) AS c, min(secs) AS fs, max(secs) AS ls "
     "FROM dec WHERE secs IS NOT NULL GROUP BY 1) "
     "SELECT make_timestamp((hs - hs % 86400) * 1000000) AS day_start, CAST(sum(c) AS BIGINT) AS daily_trip_count, "
     "count(*) AS hours_with_data, make_timestamp(min(fs) * 1000000) AS first_trip_of_day, "
@@ -113,21 +113,21 @@ START_TOPIC_DAILY_COUNTS_SQL = (
 )
 
 TRIP_END_HOURLY_COUNTS_SQL = (
-    f"WITH {_ENDS} SELECT make_timestamp((secs - secs % 3600) * 1000000) AS hour_start, count(*) AS dropoff_count, "
+    f"WITH {ENDS_CTE} SELECT make_timestamp((secs - secs % 3600) * 1000000) AS hour_start, count(*) AS dropoff_count, "
     "make_timestamp(min(secs) * 1000000) AS first_dropoff_time, "
     "make_timestamp(max(secs) * 1000000) AS last_dropoff_time "
     "FROM dece WHERE secs IS NOT NULL GROUP BY secs - secs % 3600"
 )
 
 HOURLY_EVENT_COUNTS_SQL = (
-    f"WITH {_STARTS}, {_ENDS}, u AS (SELECT secs - secs % 3600 AS hs, 1 AS p, 0 AS d FROM dec "
+    f"WITH {STARTS_CTE}, {ENDS_CTE}, u AS (SELECT secs - secs % 3600 AS hs, 1 AS p, 0 AS d FROM dec "
     "WHERE secs IS NOT NULL UNION ALL SELECT secs - secs % 3600, 0, 1 FROM dece WHERE secs IS NOT NULL) "
     "SELECT make_timestamp(hs * 1000000) AS hour_start, CAST(sum(p) AS BIGINT) AS pickups, "
     "CAST(sum(d) AS BIGINT) AS dropoffs FROM u GROUP BY hs"
 )
 
-_FIRST_HOURS = (
-    f"{_HOURLY_DECODED}, fh AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hour_start "
+FIRST_HOURS_CTE = (
+    f"{HOURLY_DECODED_CTE}, fh AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hour_start "
     "ORDER BY partition, \"offset\") AS rn FROM dec WHERE hour_start IS NOT NULL) WHERE rn = 1), "
     "days AS (SELECT time_bucket(INTERVAL 1 DAY, hour_start) AS day_start, "
     "CAST(sum(trip_count) AS BIGINT) AS daily_trip_count, count(*) AS hours_with_data, "
@@ -135,10 +135,10 @@ _FIRST_HOURS = (
     "GROUP BY time_bucket(INTERVAL 1 DAY, hour_start))"
 )
 
-HOURLY_TO_DAILY_COUNTS_SQL = f"WITH {_FIRST_HOURS} SELECT * FROM days"
+HOURLY_TO_DAILY_COUNTS_SQL = f"WITH {FIRST_HOURS_CTE} SELECT * FROM days"
 
 HOURLY_TOPIC_GAPS_SQL = (
-    f"WITH {_HOURLY_DECODED}, named AS (SELECT DISTINCT epoch_us(hour_start) AS us FROM dec "
+    f"WITH {HOURLY_DECODED_CTE}, named AS (SELECT DISTINCT epoch_us(hour_start) AS us FROM dec "
     "WHERE hour_start IS NOT NULL), b AS (SELECT min(us) AS lo, max(us) AS hi FROM named), "
     "g AS (SELECT unnest(range(CAST(ceil(lo / 3600000000.0) AS BIGINT), hi // 3600000000 + 1)) * 3600000000 AS us "
     "FROM b) SELECT make_timestamp(us) AS hour_start, make_timestamp(us - us % 86400000000) AS day_start "
@@ -146,7 +146,7 @@ HOURLY_TOPIC_GAPS_SQL = (
 )
 
 _TIMELINE = (
-    f"WITH {_STARTS}, {_ENDS}, ev AS (SELECT trip_id, secs AS event_time, 'pickup' AS event_type, "
+    f"WITH {STARTS_CTE}, {ENDS_CTE}, ev AS (SELECT trip_id, secs AS event_time, 'pickup' AS event_type, "
     "start_location_id AS location_id FROM dec WHERE secs IS NOT NULL UNION ALL "
     "SELECT trip_id, secs, 'dropoff', end_location_id FROM dece WHERE secs IS NOT NULL), "
     "o AS (SELECT row_number() OVER (ORDER BY event_time, trip_id NULLS FIRST, "
@@ -158,27 +158,27 @@ EVENT_TIMELINE_SQL = _TIMELINE + "SELECT seq, trip_id, event_time, event_type, l
 FIRST_EVENTS_SQL = _TIMELINE + "SELECT seq, trip_id, event_time, event_type, location_id FROM o WHERE seq <= 100"
 
 START_MESSAGE_QUARANTINE_SQL = (
-    f"WITH {_STARTS} "
+    f"WITH {STARTS_CTE} "
     "SELECT partition, \"offset\", value, CASE WHEN v IS NULL THEN 'unparseable' WHEN secs IS NULL THEN 'no_time' "
     "WHEN trip_id IS NULL THEN 'no_trip_id' ELSE 'no_zone' END AS reason FROM dec "
     "WHERE v IS NULL OR secs IS NULL OR trip_id IS NULL OR start_location_id IS NULL"
 )
 
 DAILY_MESSAGE_QUARANTINE_SQL = (
-    f"WITH {_DAILY_DECODED} "
+    f"WITH {DAILY_DECODED_CTE} "
     "SELECT partition, \"offset\", value, CASE WHEN v IS NULL THEN 'unparseable' WHEN day_start IS NULL "
     "THEN 'no_day' ELSE 'no_count' END AS reason FROM dec "
     "WHERE v IS NULL OR day_start IS NULL OR daily_trip_count IS NULL"
 )
 
 DAILY_COUNTS_LATEST_SQL = (
-    f"WITH {_DAILY_DECODED} SELECT day_start, daily_trip_count, hours_with_data, first_trip_of_day, "
+    f"WITH {DAILY_DECODED_CTE} SELECT day_start, daily_trip_count, hours_with_data, first_trip_of_day, "
     "last_trip_of_day FROM (SELECT *, row_number() OVER (PARTITION BY day_start ORDER BY partition DESC, "
     "\"offset\" DESC) AS rn FROM dec WHERE day_start IS NOT NULL) WHERE rn = 1"
 )
 
 HOURLY_COUNTS_LATEST_SQL = (
-    f"WITH {_HOURLY_DECODED} SELECT hour_start, trip_count, first_trip_time, last_trip_time FROM "
+    f"WITH {HOURLY_DECODED_CTE} SELECT hour_start, trip_count, first_trip_time, last_trip_time FROM "
     "(SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY partition DESC, \"offset\" DESC) AS rn "
     "FROM dec WHERE hour_start IS NOT NULL) WHERE rn = 1"
 )
