@@ -6,9 +6,10 @@ batches minus the allowed delay; a record of batch ``b`` is dropped when its
 window has already closed, i.e. its window end is at or before that
 watermark. A record behind the watermark whose window is still open counts.
 
-Only one row per batch - its greatest event time - is combined in event
-order, so the running watermark costs one small window over the batches,
-not over the records.
+Only one row per batch - its greatest event time - enters the running
+maximum, and that maximum is computed in two levels: within blocks of
+consecutive batches (windows partitioned by block) and across blocks (one
+row per block), so no task ever sees every batch.
 """
 
 from __future__ import annotations
@@ -32,11 +33,7 @@ def late_records(
     """
     timed = records.where(F.col(time_col).isNotNull())
     per_batch = timed.groupBy(batch_col).agg(F.max(time_col).alias("_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        batch_col,
-        F.timestamp_add("SECOND", F.lit(-delay_seconds), F.max("_max").over(earlier)).alias("watermark"),
-    ).where(F.col("watermark").isNotNull())
+    marks = running_watermark(per_batch, batch_col, "_max", delay_seconds)
     micros = F.unix_micros(time_col)
     width = window_seconds * 1_000_000
     window_end = F.timestamp_micros(micros - F.pmod(micros, F.lit(width)) + F.lit(width))
@@ -45,3 +42,27 @@ def late_records(
         .join(marks, batch_col)
         .where(F.col("window_end") <= F.col("watermark"))
     )
+
+
+def running_watermark(
+    per_batch: DataFrame, batch_col: str, max_col: str, delay_seconds: int, block_size: int = 8640
+) -> DataFrame:
+    """``(batch_col, watermark)``: greatest ``max_col`` of all earlier batches minus the delay.
+
+    Batches are grouped into blocks of ``block_size`` consecutive ids (a day
+    of 10-second slots by default). Each block's own running maximum is a
+    window partitioned by block; the maximum of all earlier blocks comes from
+    a prefix over one row per block. The first batch has no watermark.
+    """
+    block = F.floor(F.col(batch_col) / F.lit(block_size)).cast("long")
+    rows = per_batch.withColumn("_block", block)
+    in_block = Window.partitionBy("_block").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_block").agg(F.max(max_col).alias("_block_max"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("_block", F.max("_block_max").over(before).alias("_carried"))
+    highest = F.greatest(F.max(max_col).over(in_block), F.col("_carried"))
+    return (
+        rows.join(carried, "_block")
+        .select(batch_col, F.timestamp_add("SECOND", F.lit(-delay_seconds), highest).alias("watermark"))
+        .where(F.col("watermark").isNotNull())
+    )

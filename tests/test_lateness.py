@@ -57,3 +57,20 @@ def test_late_records_on_made_up_slots(spark, scratch):
     df.write.parquet(f"{folder}/start_messages.parquet")
     got = streams.late_pickup_drops(spark, folder).collect()
     assert [r["trip_id"] for r in got] == [2]
+
+
+def test_running_watermark_matches_a_single_window(spark):
+    from pyspark.sql.window import Window
+
+    from meterline.operators.lateness import running_watermark
+
+    per_batch = spark.range(0, 500).select(
+        (F.col("id") * 7).alias("slot"),
+        F.timestamp_seconds(((F.col("id") * 7919) % 1000) + F.col("id")).alias("_max"),
+    )
+    got = running_watermark(per_batch, "slot", "_max", 10, block_size=50)
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    expected = per_batch.select(
+        "slot", F.timestamp_add("SECOND", F.lit(-10), F.max("_max").over(earlier)).alias("watermark")
+    ).where(F.col("watermark").isNotNull())
+    assert sorted(got.collect()) == sorted(expected.collect())
