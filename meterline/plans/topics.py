@@ -325,7 +325,7 @@ def daily_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upsert_run(spark: SparkSession, updates: DataFrame, key: str, fields: list[str], job: str) -> DataFrame:
     """Upsert ``updates`` into a fresh keyed table in a run folder and return the table."""
     table = run_folder(spark, job)
-    latest.upsert_table(spark, table, updates, key, fields)
+    latest.upsert_table(spark, table, updates, key, fields, new=True)
     return latest.read_current(spark, table).select(key, *fields)
 
 

@@ -155,6 +155,11 @@ def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> None:
     )
 
 
+def create_table(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Create an empty result table unless one exists, so it can be read before any batch lands."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+
+
 def read_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All rows a stage wrote under ``folder``; empty with ``schema`` when none were written."""
     try:
