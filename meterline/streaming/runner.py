@@ -12,7 +12,6 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -161,8 +160,10 @@ def create_table(spark: SparkSession, folder: str, schema: T.StructType) -> None
 
 
 def read_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All rows a stage wrote under ``folder``; empty with ``schema`` when none were written."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """All rows a stage wrote under ``folder``; empty with ``schema`` when none were written.
+
+    A stage that emitted nothing has written no folder; an empty table is
+    created first so that reading never has to fail and recover.
+    """
+    create_table(spark, folder, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
