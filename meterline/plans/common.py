@@ -53,3 +53,29 @@ def hourly_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded daily-counts records with broker ``timestamp``, re-sends included."""
     return decode_daily(read_table(spark, data_dir, "daily_messages"))
+
+
+def trip_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and dropoffs of both trip topics, one per record, with their instant.
+
+    ``event_type, partition, offset, trip_id, location_id, event_ts``. Both
+    topics are decoded, put together and freed of copies in a single
+    shuffle keyed by ``(event_type, partition, offset)``.
+    """
+    starts = decode_trip_start(read_table(spark, data_dir, "start_messages")).select(
+        F.lit("pickup").alias("event_type"),
+        "partition",
+        "offset",
+        "trip_id",
+        F.col("start_location_id").alias("location_id"),
+        F.col("start_time").alias("event_ts"),
+    )
+    ends = decode_trip_end(read_table(spark, data_dir, "end_messages")).select(
+        F.lit("dropoff").alias("event_type"),
+        "partition",
+        "offset",
+        "trip_id",
+        F.col("end_location_id").alias("location_id"),
+        F.col("end_time").alias("event_ts"),
+    )
+    return starts.unionByName(ends).dropDuplicates(["event_type", "partition", "offset"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.functions.timecols import instant_seconds, weekday_name, weekday_num
 from meterline.operators import latest, quality, rollups
 from meterline.operators.ordering import event_order, first_in_order, number_in_order
-from meterline.plans.common import daily_records, end_records, hourly_records, start_records
+from meterline.plans.common import daily_records, end_records, hourly_records, start_records, trip_topic_events
 from meterline.session import run_folder
 from meterline.sources.tables import read_table
 
@@ -251,13 +251,10 @@ def trip_end_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and dropoffs per UTC hour side by side, in one aggregation without a join."""
-    starts = start_records(spark, data_dir).select(
-        F.col("start_time").alias("t"), F.lit(1).alias("p"), F.lit(0).alias("d")
-    )
-    ends = end_records(spark, data_dir).select(F.col("end_time").alias("t"), F.lit(0).alias("p"), F.lit(1).alias("d"))
-    both = starts.unionByName(ends).where(F.col("t").isNotNull())
-    return both.groupBy(rollups.bucket_start("t", rollups.HOUR_SECONDS).alias("hour_start")).agg(
-        F.sum("p").cast("long").alias("pickups"), F.sum("d").cast("long").alias("dropoffs")
+    both = trip_topic_events(spark, data_dir).where(F.col("event_ts").isNotNull())
+    is_pickup = (F.col("event_type") == "pickup").cast("long")
+    return both.groupBy(rollups.bucket_start("event_ts", rollups.HOUR_SECONDS).alias("hour_start")).agg(
+        F.sum(is_pickup).alias("pickups"), F.sum(F.lit(1) - is_pickup).alias("dropoffs")
     )
 
 
@@ -277,19 +274,11 @@ def hourly_topic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    starts = start_records(spark, data_dir).select(
-        "trip_id",
-        instant_seconds("start_time").alias("event_time"),
-        F.lit("pickup").alias("event_type"),
-        F.col("start_location_id").alias("location_id"),
-    )
-    ends = end_records(spark, data_dir).select(
-        "trip_id",
-        instant_seconds("end_time").alias("event_time"),
-        F.lit("dropoff").alias("event_type"),
-        F.col("end_location_id").alias("location_id"),
+    return (
+        trip_topic_events(spark, data_dir)
+        .where(F.col("event_ts").isNotNull())
+        .select("trip_id", instant_seconds("event_ts").alias("event_time"), "event_type", "location_id")
     )
-    return starts.unionByName(ends).where(F.col("event_time").isNotNull())
 
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
