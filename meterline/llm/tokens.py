@@ -31,14 +31,29 @@ class WordEncoder(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        # Whether letters are lower-cased and cut from punctuation, so that plain words can go straight to the model.
+        self.plain = self._ids("Then,") == self._model_ids("then") + self._ids(",")
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        letters = word.rstrip(b".,")
+        if not self.plain or not letters.isalpha():
+            out = self._ids(word.decode("utf-8", "replace"))
+        elif letters == word and word.islower():
+            out = self._model_ids(word.decode())
+        else:
+            out = self[letters.lower()] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
         if len(self) >= KEPT_WORDS:
             self.clear()
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        self[word] = out
         return out
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _model_ids(self, word: str) -> bytes:
+        return np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null text."""
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
