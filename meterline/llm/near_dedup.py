@@ -7,11 +7,12 @@ long keys and about a square root of the minhashes is computed.
 
 Two sets that agree on a share ``s`` of their shingles meet in some table unless all
 left or all right half-keys differ, with probability below ``2 (1 - s^w)^m`` for half-keys
-of ``w`` minhashes: 0.08 % at 0.85 and 0.0003 % at 0.92 with the defaults.
+of ``w`` minhashes. ``m`` is chosen to keep this below ``MISSED`` at the threshold; it vanishes quickly above.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +25,15 @@ from meterline.llm.components import connected_components
 from meterline.llm.words import shingle_set
 from meterline.session import checkpoint_root, table_path
 
-HALF_KEYS = 12
 HALF_WIDTH = 4
+MISSED = 0.0005
 BLOCK = 512
 
 _SLICE = 4096
 _SIGNATURE = "doc_id long, n_shingles long, content binary, lefts array<long>, rights array<long>"
 
 
-def near_duplicates(
-    docs: DataFrame, percent: int = 85, shingle_words: int = 3, half_keys: int = HALF_KEYS, half_width: int = HALF_WIDTH
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
     Documents are linked if ``100 * |intersection| >= percent * |union|`` of their
@@ -49,7 +48,8 @@ def near_duplicates(
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = docs.mapInArrow(_signer(shingle_words, half_keys, half_width), _SIGNATURE).checkpoint()
+    half_keys = math.ceil(math.log(MISSED / 2) / math.log(1 - (min(percent, 99) / 100) ** HALF_WIDTH))
+    signed = docs.mapInArrow(_signer(shingle_words, half_keys, HALF_WIDTH), _SIGNATURE).checkpoint()
     sets = (
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("content")
@@ -75,7 +75,13 @@ def near_duplicates(
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: 3-word shingles, 85 % in common."""
-    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")), percent=85, shingle_words=3)
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` without the documents that near-duplicate another one, of each class the smallest ``doc_id`` stays."""
+    dropped = near_duplicates(docs, percent, shingle_words).where("NOT kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def _signer(shingle_words: int, half_keys: int, half_width: int):

@@ -66,6 +66,21 @@ def quality_rules(docs: DataFrame, with_text: bool = False) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(judge, schema)
 
 
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is kept, with the lines that passed as their text."""
+    at = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = [judge_text(text.as_py() or "") for text in batch.column(at)]
+            texts = pa.array([v[8] for v in verdicts], pa.string())
+            columns = [texts if i == at else column for i, column in enumerate(batch.columns)]
+            kept = pa.array([v[6] for v in verdicts], pa.bool_())
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(kept)
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the keep-or-reject verdict of all documents."""
     return quality_rules(spark.read.parquet(table_path(data_dir, "documents")))
