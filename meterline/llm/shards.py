@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 SEPARATOR = b"\n"
 
 
-def write_bytes(rows: DataFrame, path: str, separator: bytes = SEPARATOR) -> None:
+def write_bytes(rows: DataFrame, path: str, separator: bytes = SEPARATOR, compression: str = "none") -> None:
     """Write the only column of ``rows`` (binary), one file for each partition that has rows."""
     column = rows.columns[0]
     text = rows.select(rows[column].cast("string").alias("value"))
-    text.write.option("lineSep", separator.decode()).text(path)
+    text.write.option("lineSep", separator.decode()).text(path, compression=compression)

@@ -16,6 +16,7 @@ from meterline.llm.shards import write_bytes
 from meterline.session import checkpoint_root, run_folder, table_path
 
 MIN_REVISIT_BYTES = 1000
+MAX_BROADCAST_ROWS = 500_000
 
 _START = "WARC/1.0\r\n"
 _END = b"\r\n\r\n"
@@ -23,20 +24,30 @@ _BLANK = "\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
-def write_pages(pages: DataFrame, path: str, captured: str = "2025-01-01T00:00:00Z", min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_pages(
+    pages: DataFrame,
+    path: str,
+    captured: str = "2025-01-01T00:00:00Z",
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    compression: str = "gzip",
+) -> None:
     """Write ``pages`` (``page_id, url, html``) as archives at ``path``, one record per row.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest ``page_id`` is written in full
     and the others as revisits of it, without payload. A null ``html`` is an empty payload; a null or blank ``url`` is written as ``urn:page``
-    and the id. Rows without a ``page_id`` are written in full.
+    and the id. Rows without a ``page_id`` are written in full. ``compression="none"`` gives larger files that can be read in splits.
     """
+    checkpoint_root(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).select(
         "*", F.sha1("payload").alias("digest"), F.octet_length("payload").cast("long").alias("size")
     )
-    copies = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "size").agg(F.max("page_id").alias("full"), F.count("*").alias("n"))
-    rows = rows.join(copies.where("n > 1").drop("n"), ["digest", "size"], "left")
-    revisit = F.coalesce(F.col("full") != F.col("page_id"), F.lit(False))
+    large = rows.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest", "size")
+    copies = large.groupBy("digest", "size").agg(F.max("page_id").alias("full"), F.count("*").alias("n")).where("n > 1")
+    revisits = large.join(copies, ["digest", "size"]).where("page_id <> full").select("page_id", "full").distinct().checkpoint()
+    # Few revisits go to the pages; beyond that, the pages are shuffled to them.
+    rows = rows.join(F.broadcast(revisits) if revisits.count() <= MAX_BROADCAST_ROWS else revisits, "page_id", "left")
+    revisit = F.col("full").isNotNull()
     urn = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")))
     # A line break or blank in a URL would break the header.
     url = F.regexp_replace(F.trim(F.coalesce("url", F.lit(""))), r"[\x00-\x20]+", "%20")
@@ -49,7 +60,7 @@ def write_pages(pages: DataFrame, path: str, captured: str = "2025-01-01T00:00:0
         F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {_REVISIT}\r\nWARC-Refers-To: <urn:page:"), "full", F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(http) + F.octet_length(body), F.lit(_BLANK),
     )
-    write_bytes(rows.select(F.concat(headers, http, body).cast("binary").alias("record")), path, _END)
+    write_bytes(rows.select(F.concat(headers, http, body).cast("binary").alias("record")), path, _END, compression)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -63,17 +74,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     # A file's parts in order give every part its place; one window holds one archive.
     in_file = Window.partitionBy("file").orderBy("split", "line")
-    length = F.octet_length("part").cast("long") + len(_START)
     header = F.substring_index(F.col("part").cast("string"), _BLANK, 1)
-    parts = lines.select("*", (F.sum(length).over(in_file) - length - len(_START)).alias("offset")).where("offset >= 0").select(
-        "file", "offset", "part", header.alias("header")
+    record_length = len(_START) + F.octet_length(header) + len(_BLANK) + _field("Content-Length", header).try_cast("long") + len(_END)
+    parts = (
+        lines.select("*", (F.octet_length("part").cast("long") + len(_START)).alias("length"), record_length.alias("record_length"))
+        .withColumn("offset", F.sum("length").over(in_file) - F.col("length") - len(_START))
+        .where("offset >= 0")
     )
-    ends = F.col("offset") + len(_START) + F.octet_length("header") + len(_BLANK) + _field("Content-Length", F.col("header")).try_cast("long") + len(_END)
-    places = parts.select("file", "offset", ends.alias("next")).checkpoint()
-    true = reachable(places).select("file", "offset", F.lit(True).alias("true"))
+    places = parts.select("file", "offset", (F.col("offset") + F.col("record_length")).alias("next")).checkpoint()
+    # False starts are few, and belong to the record before them.
+    false = places.join(reachable(places), ["file", "offset"], "left_anti").groupBy("file").agg(F.collect_set("offset").alias("false"))
+    true = ~F.coalesce(F.array_contains("false", F.col("offset")), F.lit(False))
     by_offset = Window.partitionBy("file").orderBy("offset")
-    # False starts belong to the record before them.
-    owned = parts.join(true, ["file", "offset"], "left").withColumn("start", F.max(F.when(F.col("true"), F.col("offset"))).over(by_offset))
+    owned = (
+        parts.select("file", "offset", "part")
+        .join(false, "file", "left")
+        .select("file", "offset", "part", true.alias("true"))
+        .withColumn("start", F.max(F.when(F.col("true"), F.col("offset"))).over(by_offset))
+    )
     piece = F.struct("offset", F.when(F.col("true"), F.col("part")).otherwise(F.concat(F.lit(_START).cast("binary"), "part")).alias("bytes"))
     whole = owned.where("start IS NOT NULL").groupBy("file", "start").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     record = F.aggregate("pieces", F.lit("").cast("binary"), lambda s, p: F.concat(s, p["bytes"]))
