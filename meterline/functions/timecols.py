@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def floor_div(c: Column | str, n: int) -> Column:
     """Integer floor division of a long column, exact for negative values too."""
     c = _col(c)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def wall_seconds(c: Column | str) -> Column:
@@ -38,12 +38,13 @@ def wall_seconds(c: Column | str) -> Column:
 
 def instant_seconds(c: Column | str) -> Column:
     """Epoch seconds, rounded down, of a ``TIMESTAMP`` instant."""
-    return floor_div(F.unix_micros(_col(c)), _MICROS)
+    return F.unix_seconds(_col(c))
 
 
 def seconds_to_ts(c: Column | str) -> Column:
-    """Epoch seconds to a ``TIMESTAMP`` instant, with no daylight-saving shift."""
-    return F.timestamp_seconds(_col(c))
+    """Epoch seconds to a ``TIMESTAMP`` instant, with no daylight-saving shift; null beyond what one can hold."""
+    most = (2**63 - 1) // _MICROS
+    return F.timestamp_seconds(F.when(_col(c).between(-most, most), _col(c)))
 
 
 def bucket_start_seconds(seconds: Column | str, width: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.timecols import utc_text
+from meterline.functions.timecols import seconds_to_ts, utc_text
 
 TRIP_START_SCHEMA = T.StructType(
     [
@@ -52,6 +52,8 @@ DAILY_SCHEMA = T.StructType(
 # Instants on the wire: ISO-8601 with milliseconds and an offset, written in UTC.
 JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
 TOPIC_TRIP_START = "trip-start"
 TOPIC_TRIP_END = "trip-end"
 TOPIC_HOURLY = "hourly-counts"
@@ -61,19 +63,25 @@ TOPIC_DAILY = "daily-counts"
 def is_json_object(value: Column | str) -> Column:
     """True when ``value`` is one complete JSON object; false for null or other text."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    anything = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())), _STRICT)
+    return F.coalesce((F.size(anything) == 1) & anything[0].isNotNull() & F.startswith(F.ltrim(value), F.lit("{")), F.lit(False))
 
 
 def decode(value: Column | str, schema: T.StructType) -> Column:
-    """Parse ``value`` text with a fixed schema.
+    """Parse ``value`` text with a fixed schema; null unless the text is one complete JSON object.
 
-    The struct is null for null or empty text, and its fields then read as
-    null like those of any other text that is not a JSON object. Only the
-    fields a query uses are parsed: Catalyst prunes the schema of
-    ``from_json`` to the fields selected from it.
+    The text is read as the only item of an array, so that anything after the object, a second object
+    included, makes the whole text unreadable instead of being ignored.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "timeZone": "UTC"})
+    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), _STRICT)
+    return F.when(F.size(items) == 1, items[0])
+
+
+def _instant(text: Column) -> Column:
+    """An ISO-8601 instant written as text, read as UTC unless it names an offset; null for other text."""
+    dated = F.when(text.rlike(r"^\s*\d{4,}-\d"), F.trim(text))
+    return F.when(dated.rlike(r"\d:\d.*([zZ]|[+-]\d{1,2}(:?\d{2})?)$"), dated).otherwise(F.concat(dated, F.lit("Z"))).try_cast("timestamp")
 
 
 def decode_trip_start(records: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def decode_trip_start(records: DataFrame) -> DataFrame:
         *keep,
         d["trip_id"].alias("trip_id"),
         d["PULocationID"].alias("start_location_id"),
-        F.timestamp_seconds(d["time"]).alias("start_time"),
+        seconds_to_ts(d["time"]).alias("start_time"),
     )
 
 
@@ -100,14 +108,21 @@ def decode_trip_end(records: DataFrame) -> DataFrame:
         *keep,
         d["trip_id"].alias("trip_id"),
         d["DOLocationID"].alias("end_location_id"),
-        F.timestamp_seconds(d["time"]).alias("end_time"),
+        seconds_to_ts(d["time"]).alias("end_time"),
     )
 
 
+def decode_fields(value: Column | str, schema: T.StructType) -> dict[str, Column]:
+    """The fields of ``value`` by name, with instants accepted only as text: a bare number would pass for one."""
+    instants = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+    text = T.StructType([T.StructField(f.name, T.StringType() if f.name in instants else f.dataType) for f in schema.fields])
+    d = decode(value, text)
+    return {name: _instant(d[name]) if name in instants else d[name] for name in schema.names}
+
+
 def _decode_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
-    d = decode("value", schema)
     keep = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
-    return records.select(*keep, *[d[f.name].alias(f.name) for f in schema.fields])
+    return records.select(*keep, *[column.alias(name) for name, column in decode_fields("value", schema).items()])
 
 
 def decode_hourly(records: DataFrame) -> DataFrame:

@@ -1,15 +1,10 @@
 """Which records a watermarked window aggregation drops as late.
 
-Records arrive in batches (for instance 10-second slots of broker time).
-Before batch ``b`` the watermark is the greatest event time of all earlier
-batches minus the allowed delay; a record of batch ``b`` is dropped when its
-window has already closed, i.e. its window end is at or before that
-watermark. A record behind the watermark whose window is still open counts.
-
-Only one row per batch - its greatest event time - enters the running
-maximum, and that maximum is computed in two levels: within blocks of
-consecutive batches (windows partitioned by block) and across blocks (one
-row per block), so no task ever sees every batch.
+Records arrive in batches (for instance 10-second slots of broker time). A stream learns
+the greatest event time of a batch when the batch ends and applies it from the batch after the next, so the
+watermark of a batch is the greatest event time of all batches before the previous one, minus the
+allowed delay. A record is dropped when its window ends at or before the watermark; one behind
+the watermark whose window is still open counts.
 """
 
 from __future__ import annotations
@@ -18,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterline.functions.timecols import bucket_start_seconds
+
 
 def late_records(
     records: DataFrame,
@@ -26,43 +23,23 @@ def late_records(
     window_seconds: int = 3600,
     delay_seconds: int = 10,
 ) -> DataFrame:
-    """Records whose epoch-aligned window had closed when their batch arrived.
+    """Records whose epoch-aligned window had closed when their batch arrived, with its ``watermark``.
 
-    Adds ``window_end`` and ``watermark`` (both timestamps) to the dropped
-    records. Records with a null time are not late; they never enter a window.
+    ``time_col`` holds epoch seconds. Records without a time are not late; they never enter a window.
     """
     timed = records.where(F.col(time_col).isNotNull())
-    per_batch = timed.groupBy(batch_col).agg(F.max(time_col).alias("_max"))
-    marks = running_watermark(per_batch, batch_col, "_max", delay_seconds)
-    micros = F.unix_micros(time_col)
-    width = window_seconds * 1_000_000
-    window_end = F.timestamp_micros(micros - F.pmod(micros, F.lit(width)) + F.lit(width))
-    return (
-        timed.withColumn("window_end", window_end)
-        .join(marks, batch_col)
-        .where(F.col("window_end") <= F.col("watermark"))
-    )
+    per_batch = timed.groupBy(batch_col).agg(F.max(time_col).alias("latest"))
+    marks = running_watermark(per_batch, batch_col, "latest", delay_seconds)
+    window_end = bucket_start_seconds(time_col, window_seconds) + F.lit(window_seconds)
+    return timed.join(marks, batch_col).where(window_end <= F.col("watermark"))
 
 
-def running_watermark(
-    per_batch: DataFrame, batch_col: str, max_col: str, delay_seconds: int, block_size: int = 8640
-) -> DataFrame:
-    """``(batch_col, watermark)``: greatest ``max_col`` of all earlier batches minus the delay.
+def running_watermark(per_batch: DataFrame, batch_col: str, max_col: str, delay_seconds: int) -> DataFrame:
+    """``(batch_col, watermark)`` from one row per batch; the first two batches have no watermark.
 
-    Batches are grouped into blocks of ``block_size`` consecutive ids (a day
-    of 10-second slots by default). Each block's own running maximum is a
-    window partitioned by block; the maximum of all earlier blocks comes from
-    a prefix over one row per block. The first batch has no watermark.
+    The window runs in one task over one row per batch, whose number the calendar bounds.
     """
-    block = F.floor(F.col(batch_col) / F.lit(block_size)).cast("long")
-    rows = per_batch.withColumn("_block", block)
-    in_block = Window.partitionBy("_block").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy("_block").agg(F.max(max_col).alias("_block_max"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select("_block", F.max("_block_max").over(before).alias("_carried"))
-    highest = F.greatest(F.max(max_col).over(in_block), F.col("_carried"))
-    return (
-        rows.join(carried, "_block")
-        .select(batch_col, F.timestamp_add("SECOND", F.lit(-delay_seconds), highest).alias("watermark"))
-        .where(F.col("watermark").isNotNull())
+    before_previous = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -2)
+    return per_batch.select(batch_col, (F.max(max_col).over(before_previous) - F.lit(delay_seconds)).alias("watermark")).where(
+        "watermark IS NOT NULL"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.timecols import seconds_to_ts, wall_seconds
 from meterline.functions.wire import decode_daily, decode_hourly, decode_trip_end, decode_trip_start
-from meterline.session import table_path
+from meterline.session import run_folder, table_path
 from meterline.sources.tables import read_table, trip_scan
 
 
@@ -79,3 +79,12 @@ def trip_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("end_time").alias("event_ts"),
     )
     return starts.unionByName(ends).dropDuplicates(["event_type", "partition", "offset"])
+
+
+def write_split(bad: DataFrame, good: DataFrame, job: str) -> DataFrame:
+    """Write both parts of a checked table to a run folder, ``quarantine`` and ``passed``; returns the first."""
+    spark = bad.sparkSession
+    folder = run_folder(spark, job)
+    good.write.parquet(f"{folder}/passed")
+    bad.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from meterline.functions.timecols import instant_seconds, weekday_name, weekday_num
 from meterline.operators import latest, quality, rollups
 from meterline.operators.ordering import event_order, first_in_order, number_in_order
-from meterline.plans.common import daily_records, end_records, hourly_records, start_records, trip_topic_events
+from meterline.plans.common import (
+    daily_records,
+    end_records,
+    hourly_records,
+    start_records,
+    trip_topic_events,
+    write_split,
+)
 from meterline.session import run_folder
 from meterline.sources.tables import read_table
 
@@ -294,35 +301,30 @@ def first_events(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 def start_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-start records that cannot feed the hourly count or name no trip, with a reason.
 
-    Failing records go to a quarantine table in a run folder; the others
-    pass on to decoding unchanged.
+    Failing records go to a quarantine table in a run folder, the others unchanged to a table beside it.
     """
-    bad, _good = quality.split_start_records(read_table(spark, data_dir, "start_messages"))
-    out = run_folder(spark, "start_message_quarantine")
-    bad.write.parquet(out)
-    return spark.read.parquet(out)
+    bad, good = quality.split_start_records(read_table(spark, data_dir, "start_messages"))
+    return write_split(bad, good, "start_message_quarantine")
 
 
 def daily_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-counts records the detector cannot use, with a reason, written to a quarantine table."""
-    bad, _good = quality.split_daily_records(read_table(spark, data_dir, "daily_messages"))
-    out = run_folder(spark, "daily_message_quarantine")
-    bad.write.parquet(out)
-    return spark.read.parquet(out)
+    bad, good = quality.split_daily_records(read_table(spark, data_dir, "daily_messages"))
+    return write_split(bad, good, "daily_message_quarantine")
 
 
-def _upsert_run(spark: SparkSession, updates: DataFrame, key: str, fields: list[str], job: str) -> DataFrame:
-    """Upsert ``updates`` into a fresh keyed table in a run folder and return the table."""
-    table = run_folder(spark, job)
-    latest.upsert_table(spark, table, updates, key, fields, new=True)
+def _upsert_run(spark: SparkSession, updates: DataFrame, key: str, fields: list[str], table: str) -> DataFrame:
+    latest.upsert_table(spark, table, updates, key, fields)
     return latest.read_current(spark, table).select(key, *fields)
 
 
-def daily_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily-counts upserted into a table keyed by day, the latest record winning."""
-    return _upsert_run(spark, daily_records(spark, data_dir), "day_start", DAILY_FIELDS, "daily_counts_latest")
+def daily_counts_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Daily-counts merged into the table at ``table``, or a new one, keyed by day, the latest record winning."""
+    table = table or run_folder(spark, "daily_counts_latest")
+    return _upsert_run(spark, daily_records(spark, data_dir), "day_start", DAILY_FIELDS, table)
 
 
-def hourly_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly-counts upserted into a table keyed by hour, the latest record winning."""
-    return _upsert_run(spark, hourly_records(spark, data_dir), "hour_start", HOURLY_FIELDS, "hourly_counts_latest")
+def hourly_counts_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Hourly-counts merged into the table at ``table``, or a new one, keyed by hour, the latest record winning."""
+    table = table or run_folder(spark, "hourly_counts_latest")
+    return _upsert_run(spark, hourly_records(spark, data_dir), "hour_start", HOURLY_FIELDS, table)

@@ -14,7 +14,7 @@ from meterline.functions.reports import daily_lines, hourly_lines
 from meterline.functions.timecols import DAY_SECONDS, bucket_start
 from meterline.functions.wire import encode_daily, encode_hourly
 from meterline.operators import anomaly, events, quality, rollups
-from meterline.plans.common import trip_path, trip_pickups
+from meterline.plans.common import trip_path, trip_pickups, write_split
 from meterline.session import run_folder
 from meterline.sources.tables import trip_scan
 
@@ -318,13 +318,11 @@ def zone_daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_null_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a null time or zone, with the first missing field as reason.
 
-    The set-aside rows are written to a quarantine table in a run folder; the
-    clean rows are what the producer goes on with.
+    The set-aside rows go to a quarantine table in a run folder, and the clean rows,
+    which the producer goes on with, to a table beside it.
     """
-    bad, _clean = quality.split_trip_nulls(trip_scan(spark, trip_path(data_dir)))
-    out = run_folder(spark, "trip_null_quarantine")
-    bad.write.parquet(out)
-    return spark.read.parquet(out)
+    bad, clean = quality.split_trip_nulls(trip_scan(spark, trip_path(data_dir)))
+    return write_split(bad, clean, "trip_null_quarantine")
 
 
 def _daily_pickups(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> DataFrame:
@@ -363,17 +361,17 @@ def zone_incremental_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select("location_id", *anomaly.ALERT_COLUMNS)
 
 
-def hourly_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly report: one line per hour, appended in hour order to a text report."""
+def hourly_report_lines(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The hourly report: one line per hour, appended in hour order to the text report at ``report``, or to a new one."""
     lines = hourly_lines(_hourly(spark, data_dir))
-    lines.orderBy("hour_start").select("line").write.text(run_folder(spark, "hourly_report"))
+    lines.orderBy("hour_start").select("line").write.mode("append").text(report or run_folder(spark, "hourly_report"))
     return lines
 
 
-def daily_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report: one line per day, appended in day order to a text report."""
+def daily_report_lines(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The daily report: one line per day, appended in day order to the text report at ``report``, or to a new one."""
     lines = daily_lines(_daily(spark, data_dir))
-    lines.orderBy("day_start").select("line").write.text(run_folder(spark, "daily_report"))
+    lines.orderBy("day_start").select("line").write.mode("append").text(report or run_folder(spark, "daily_report"))
     return lines
 
 
@@ -392,15 +390,15 @@ def event_replay_schedule(spark: SparkSession, data_dir: str, speed: int = 3600)
 
     The schedule is written partitioned by ``slice_id`` with each slice in
     event-time order, so a replaying reader takes the slice folders in
-    ascending order. Range partitioning on ``(slice_id, event_time)`` splits a
-    crowded slice over several tasks. The schedule itself is returned; reading
+    ascending order. The trip id breaks ties, so range partitioning splits even a
+    crowded second, or all events without a time, over several tasks. The schedule itself is returned; reading
     the written folders back would only add a listing of every slice folder.
     """
     trip_events = events.trip_events(events.trips_with_ids(spark, trip_path(data_dir)))
     schedule = events.replay_schedule(trip_events, speed)
     out = run_folder(spark, "replay_schedule")
     (
-        schedule.repartitionByRange("slice_id", "event_time")
+        schedule.repartitionByRange("slice_id", "event_time", "trip_id")
         .sortWithinPartitions("slice_id", "event_time")
         .write.partitionBy("slice_id")
         .parquet(out)

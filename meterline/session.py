@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -81,3 +82,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was committed, which its ``_SUCCESS`` marker says."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True

@@ -6,9 +6,8 @@ files with the same columns; the Kafka functions keep the same interface for
 deployments that have the connector.
 
 File topics written here are idempotent per micro-batch: batch ``b`` always
-goes to the same sub-folder with the same offsets, so a retried batch
-replaces its own output and readers that key on ``(partition, offset)`` see
-each record once.
+goes to the same sub-folder, and once complete it is never written again, so
+readers see each record once even if the batch is retried.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.session import is_complete
+
 TOPIC_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -44,22 +45,23 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream topic records from a folder of Parquet files, oldest files first.
-
-    ``file_glob`` picks files by name, which lets a single table file in a
-    folder of other tables act as a topic.
-    """
+    """Stream topic records from a folder of Parquet files, oldest files first."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the topic records of one table, be it a single Parquet file or a folder of part files.
+
+    A stream takes a single file only through a pattern, so the last letter of the path is written as one.
+    """
+    return spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def kafka_topic_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
 ) -> DataFrame:
@@ -111,12 +113,20 @@ def as_topic_records(records: DataFrame, topic: str | None, batch_id: int = 0) -
 def write_topic(records: DataFrame, folder: str, topic: str, batch_id: int = 0) -> None:
     """Write ``(key, value)`` rows to file topic ``folder`` as micro-batch ``batch_id``.
 
-    The batch lands in its own sub-folder and overwrites any earlier attempt
-    of the same batch, which makes the write idempotent.
+    The batch lands in its own sub-folder. One that is complete stays as it is, since a running
+    stream would take rewritten files for new input; an unfinished one is overwritten.
     """
-    as_topic_records(records, topic, batch_id).write.mode("overwrite").parquet(
-        f"{folder.rstrip('/')}/batch-{batch_id:012d}"
-    )
+    if not batch_published(records.sparkSession, folder, batch_id):
+        as_topic_records(records, topic, batch_id).write.mode("overwrite").parquet(_batch_folder(folder, batch_id))
+
+
+def batch_published(spark: SparkSession, folder: str, batch_id: int = 0) -> bool:
+    """Whether a batch of a file topic is complete."""
+    return is_complete(spark, _batch_folder(folder, batch_id))
+
+
+def _batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch-{batch_id:012d}"
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:

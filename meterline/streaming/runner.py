@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.sources.topics import append_text, write_kafka, write_topic
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -99,6 +101,7 @@ def run_stage(
     trigger: dict | None = None,
     wait: bool = True,
     state_partitions: int | None = None,
+    spill: bool = False,
 ) -> StreamingQuery:
     """Start a stage query writing through ``sink`` with its own checkpoint.
 
@@ -107,7 +110,8 @@ def run_stage(
     live run. With ``wait`` the call returns after an ``availableNow`` run
     has finished. ``state_partitions`` sets the number of state-store
     partitions of a new query (a query keeps the number its checkpoint
-    recorded); stages whose state is bounded by the calendar need few.
+    recorded); stages whose state is bounded by the calendar need few. With ``spill`` the state
+    lives in RocksDB and can outgrow memory, for stages that remember single records.
     """
     trigger = trigger or {"availableNow": True}
     writer = (
@@ -117,16 +121,20 @@ def run_stage(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
+    settings = {}
     if state_partitions:
-        spark = stream.sparkSession
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
-    else:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if spill:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    conf = stream.sparkSession.conf
+    previous = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
         query = writer.start()
+    finally:
+        for name, value in previous.items():
+            conf.set(name, value)
     if wait and trigger.get("availableNow"):
         query.awaitTermination()
     return query

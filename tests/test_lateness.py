@@ -7,22 +7,23 @@ import json
 from pyspark.sql import functions as F
 
 from meterline.functions.wire import TRIP_START_SCHEMA
+from meterline.operators.lateness import late_records
 from meterline.plans import streams
+from meterline.sources.topics import read_topic_stream
+from meterline.streaming import stages
+from meterline.streaming.runner import FanOut, read_rows, run_stage, table_writer
 
 
 def brute_force_late(rows, delay=10, width=3600):
-    """Replay (slot, seconds) rows slot by slot, as a stream with one batch per slot would."""
+    """Replay (slot, seconds) rows slot by slot; what a slot brings counts for the watermark from the slot after the next."""
     by_slot: dict[int, list[int]] = {}
     for slot, secs in rows:
         by_slot.setdefault(slot, []).append(secs)
-    late = []
-    highest = None
+    late, tops = [], []
     for slot in sorted(by_slot):
-        if highest is not None:
-            mark = highest - delay
-            late.extend((slot, s) for s in by_slot[slot] if (s - s % width) + width <= mark)
-        top = max(by_slot[slot])
-        highest = top if highest is None else max(highest, top)
+        if tops[:-1]:
+            late.extend((slot, s) for s in by_slot[slot] if s - s % width + width <= max(tops[:-1]) - delay)
+        tops.append(max(by_slot[slot]))
     return sorted(late)
 
 
@@ -34,43 +35,21 @@ def test_late_pickup_drops_match_a_brute_force_replay(spark, odd):
     ).where(F.col("secs").isNotNull())
     expected = brute_force_late([(r["slot"], r["secs"]) for r in parsed.collect()])
     got = streams.late_pickup_drops(spark, odd).select(
-        "batch_slot", F.unix_seconds("start_time").alias("secs")
+        "batch_slot", F.col("pickup_time").alias("secs")
     ).collect()
     assert sorted((r["batch_slot"], r["secs"]) for r in got) == expected
 
 
-def test_late_records_on_made_up_slots(spark, scratch):
-    # Made-up trip-start records: slot 0 sets the watermark, slot 1 brings a record for a
-    # closed hour (dropped) and one behind the watermark whose hour is still open (kept).
-    base = 1738368000
-    rows = [
-        (json.dumps({"trip_id": 1, "time": base + 7300}), 0, 0, base * 1_000_000),
-        (json.dumps({"trip_id": 2, "time": base + 100}), 0, 1, (base + 10) * 1_000_000),
-        (json.dumps({"trip_id": 3, "time": base + 7250}), 0, 2, (base + 10) * 1_000_000),
-        (json.dumps({"trip_id": 4}), 0, 3, (base + 10) * 1_000_000),
-    ]
-    df = spark.createDataFrame(rows, "value string, partition int, offset long, us long").select(
-        F.lit(None).cast("string").alias("key"), "value", F.lit("trip-start").alias("topic"), "partition", "offset",
-        F.timestamp_micros("us").alias("timestamp"),
-    )
-    folder = f"{scratch}/data"
-    df.write.parquet(f"{folder}/start_messages.parquet")
-    got = streams.late_pickup_drops(spark, folder).collect()
-    assert [r["trip_id"] for r in got] == [2]
-
-
-def test_running_watermark_matches_a_single_window(spark):
-    from pyspark.sql.window import Window
-
-    from meterline.operators.lateness import running_watermark
-
-    per_batch = spark.range(0, 500).select(
-        (F.col("id") * 7).alias("slot"),
-        F.timestamp_seconds(((F.col("id") * 7919) % 1000) + F.col("id")).alias("_max"),
-    )
-    got = running_watermark(per_batch, "slot", "_max", 10, block_size=50)
-    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    expected = per_batch.select(
-        "slot", F.timestamp_add("SECOND", F.lit(-10), F.max("_max").over(earlier)).alias("watermark")
-    ).where(F.col("watermark").isNotNull())
-    assert sorted(got.collect()) == sorted(expected.collect())
+def test_a_stream_drops_the_records_called_late(spark, scratch):
+    """Made-up pickups, one arrival batch a slot: the stream's hours lack just the late one."""
+    slots = [[100], [3700], [300], [400], [7300]]
+    rows = spark.createDataFrame([(i, s) for i, slot in enumerate(slots) for s in slot], "slot int, secs long")
+    late = late_records(rows, "secs", "slot", 3600, 10).collect()
+    assert [(r["slot"], r["secs"], r["watermark"]) for r in late] == [(3, 400, 3690)]
+    for i, slot in enumerate(slots):
+        values = [(json.dumps({"trip_id": s, "time": s}), 0, s) for s in slot]
+        spark.createDataFrame(values, "value string, partition int, offset long").coalesce(1).write.parquet(f"{scratch}/topic/batch-{i}")
+    hours = stages.closed_hours(stages.pickup_stream(read_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)))
+    run_stage(hours, FanOut().add(table_writer(f"{scratch}/out")), f"{scratch}/ck", "late_pickups")
+    counts = read_rows(spark, f"{scratch}/out", streams.HOURLY_ROW).select(F.unix_seconds("hour_start"), "trip_count").collect()
+    assert dict(map(tuple, counts)) == {0: 2, 3600: 1}

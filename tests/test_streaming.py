@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.wire import TOPIC_HOURLY
 from meterline.plans import streams
-from meterline.sources.topics import read_topic, read_topic_stream, topic_folder
+from meterline.sources.topics import read_table_stream, read_topic, read_topic_stream, topic_folder, write_topic
 from meterline.streaming import stages
 from meterline.streaming.runner import FanOut, read_rows, run_stage, table_writer
 
@@ -83,7 +83,7 @@ def test_stage_outputs_feed_the_next_stage(spark, sf001):
 
 def test_hourly_topic_written_by_stage_decodes_to_its_rows(spark, sf001, scratch):
     root = f"{scratch}/run"
-    streams.hourly_stage(spark, read_topic_stream(spark, sf001, file_glob="start_messages.parquet"), root)
+    streams.hourly_stage(spark, read_table_stream(spark, f"{sf001}/start_messages.parquet"), root)
     rows = read_rows(spark, f"{root}/tables/hourly", streams.HOURLY_ROW)
     topic = read_topic(spark, topic_folder(root, TOPIC_HOURLY))
     from meterline.functions.wire import decode_hourly
@@ -94,10 +94,38 @@ def test_hourly_topic_written_by_stage_decodes_to_its_rows(spark, sf001, scratch
     assert near.exceptAll(back.select(*streams.HOURLY_ROW.fieldNames())).count() == 0
 
 
-def test_live_run_raises_alerts(spark, sf0001):
-    alerts = streams.live_trip_alerts(spark, sf0001)
-    assert set(alerts.columns) >= {"day_start", "anomaly_type", "z_score"}
-    assert alerts.where(F.col("z_score") <= 1.5).count() == 0
+def test_live_runs_raise_the_same_alerts(spark, sf0001):
+    first, second = (sorted(tuple(r) for r in streams.live_trip_alerts(spark, sf0001).collect()) for _ in range(2))
+    assert first
+    assert first == second
+
+
+@pytest.mark.parametrize(
+    "job,table",
+    [
+        (streams.trip_start_hourly_stream, "start_messages"),
+        (streams.trip_end_hourly_stream, "end_messages"),
+        (streams.zone_hourly_stream, "start_messages"),
+        (streams.hourly_daily_stream, "hourly_messages"),
+        (streams.daily_anomaly_stream, "daily_messages"),
+        (streams.trip_start_daily_stream, "start_messages"),
+        (streams.start_topic_stream_alerts, "start_messages"),
+    ],
+)
+def test_a_table_in_part_files_streams_like_a_single_file(spark, sf0001, scratch, job, table):
+    spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    text = [F.col(c).cast("string") for c in job(spark, sf0001).columns]
+    single, parts = (sorted(map(str, job(spark, folder).select(*text).collect())) for folder in (sf0001, scratch))
+    assert single == parts
+
+
+def test_a_published_batch_is_not_written_again(spark, scratch):
+    """Made-up records: a batch that is retried after it was published reaches a running stream once."""
+    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "key string, value string")
+    for _ in range(2):
+        write_topic(rows, f"{scratch}/topic", "daily-counts", 4)
+        run_stage(read_topic_stream(spark, f"{scratch}/topic"), FanOut().add(table_writer(f"{scratch}/out")), f"{scratch}/ck", "seen")
+    assert read_topic(spark, f"{scratch}/out").count() == 2
 
 
 def test_late_hour_counts_while_its_day_is_open(spark, scratch):

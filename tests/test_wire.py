@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 import datetime
 
 from pyspark.sql import functions as F
 
+from meterline.functions import wire
 from meterline.functions.wire import (
     decode_daily,
     decode_hourly,
@@ -98,3 +100,22 @@ def test_trip_events_route_to_their_topic(spark):
         ("trip-start", None, '{"trip_id":7,"time":1738368100,"PULocationID":132}'),
         ("trip-start", None, '{"trip_id":8}'),
     ]
+
+
+@pytest.mark.parametrize(
+    "value",
+    ['{"trip_id": 1, "time": 5} extra', '{"trip_id": 1, "time": 5}{"trip_id": 2}', '{"trip_id": 1}, {"trip_id": 2}', "{'trip_id': 1}", '[{"trip_id": 1}]', "7", ""],
+)
+def test_text_that_is_not_one_object_decodes_to_nulls(spark, value):
+    """Made-up corrupted values."""
+    record = spark.createDataFrame([(value,)], "value string")
+    assert tuple(wire.decode_trip_start(record).first()) == (None, None, None)
+    assert not record.select(wire.is_json_object("value")).first()[0]
+
+
+def test_numbers_are_no_instants_and_huge_times_are_null(spark):
+    """Made-up values: a number where an instant belongs, and a time that no timestamp holds."""
+    hourly = spark.createDataFrame([('{"hour_start": 1748736000, "trip_count": 3}',)], "value string")
+    assert wire.decode_hourly(hourly).first()["hour_start"] is None
+    start = spark.createDataFrame([('{"trip_id": 1, "time": 1748736000000000}',)], "value string")
+    assert tuple(wire.decode_trip_start(start).first()) == (1, None, None)
