@@ -45,6 +45,7 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     A turn reads ``<|im_start|>role``, a new line, its text and ``<|im_end|>``; a null role reads ``user``, a null text is empty. Marks
     inside a text lose their bars, so that no text can pose as a turn. A conversation is one row, hence built in one task.
     """
+    turns = turns.select("conv_id", "turn", "role", "text")
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept_id")
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
     line = F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("user")), F.lit("\n"), said, F.lit(TURN_END))

@@ -107,7 +107,8 @@ def _drawn_blocks(blocks: DataFrame, weights: Sequence[float], max_repeats: int,
     """Per source its sizes, its ``blocks``, and ``drawn``: the blocks that the mix takes, repeats included, permuted.
 
     All blocks are taken as often as the target allows in full; what is left is filled with further
-    blocks in permuted order, skipping those that no longer fit.
+    blocks in permuted order, skipping those that no longer fit. Blocks that hold over a twentieth of their source come
+    first, as they would fit nowhere later; the small ones then fill what they leave.
     """
     order = F.xxhash64(F.lit(seed), "source", "block")
     sources = blocks.groupBy("source").agg(
@@ -116,7 +117,8 @@ def _drawn_blocks(blocks: DataFrame, weights: Sequence[float], max_repeats: int,
     targets = source_targets(sources.select("source", "source_size"), weights, max_repeats).select(
         F.col("source").alias("of_source"), "target"
     )
-    fill = """aggregate(blocks,
+    fill = """aggregate(
+        concat(filter(blocks, b -> b.words * 20 > source_size), filter(blocks, b -> b.words * 20 <= source_size)),
         named_struct('left', target - passes * source_size, 'taken', CAST(array() AS array<bigint>)),
         (s, b) -> IF(b.words <= s.left AND b.words > 0,
             named_struct('left', s.left - b.words, 'taken', array_append(s.taken, b.block)), s)).taken"""
