@@ -14,7 +14,12 @@ from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
+
+# Byte-level models write each byte as a character: printable ones as themselves, the others from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+_LAST_LATIN = "\u017f"
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
@@ -33,16 +38,18 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         # Whether letters are lower-cased and cut from punctuation, so that plain words can go straight to the model.
-        self.plain = self._ids("Then,") == self._model_ids("then") + self._ids(",")
+        self.plain = self._ids("Déjà,") == self._model_ids("déjà") + self._ids(",")
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(b".,")
-        if not self.plain or not letters.isalpha():
-            out = self._ids(word.decode("utf-8", "replace"))
-        elif letters == word and word.islower():
-            out = self._model_ids(word.decode())
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(".,")
+        lower = letters.lower()
+        if not self.plain or not lower.isalpha() or max(lower) > _LAST_LATIN:
+            out = self._ids(text)
+        elif lower == text:
+            out = self._model_ids(lower)
         else:
-            out = self[letters.lower()] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+            out = self[lower.encode()] + (self[text[len(letters) :].encode()] if len(letters) < len(text) else b"")
         if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = out
@@ -52,7 +59,7 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _model_ids(self, word: str) -> bytes:
-        return np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
+        return np.array([token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARS))], "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null text."""
