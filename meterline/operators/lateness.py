@@ -25,10 +25,11 @@ def late_records(
 ) -> DataFrame:
     """Records whose epoch-aligned window had closed when their batch arrived, with its ``watermark``.
 
-    ``time_col`` holds epoch seconds. Records without a time are not late; they never enter a window.
+    ``time_col`` holds epoch seconds. Records without a time are not late, since they never enter a window, but a batch
+    of nothing else is still a batch.
     """
     timed = records.where(F.col(time_col).isNotNull())
-    per_batch = timed.groupBy(batch_col).agg(F.max(time_col).alias("latest"))
+    per_batch = records.groupBy(batch_col).agg(F.max(time_col).alias("latest"))
     marks = running_watermark(per_batch, batch_col, "latest", delay_seconds)
     window_end = bucket_start_seconds(time_col, window_seconds) + F.lit(window_seconds)
     return timed.join(marks, batch_col).where(window_end <= F.col("watermark"))

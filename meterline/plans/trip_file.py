@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from meterline.functions.reports import daily_lines, hourly_lines
 from meterline.functions.timecols import DAY_SECONDS, bucket_start
-from meterline.functions.wire import encode_daily, encode_hourly
+from meterline.functions.wire import encode_daily, encode_hourly, encode_trip_event
 from meterline.operators import anomaly, events, quality, rollups
 from meterline.plans.common import trip_path, trip_pickups, write_split
 from meterline.session import run_folder
 from meterline.sources.tables import trip_scan
+from meterline.sources.topics import write_topic
 
 # ---------------------------------------------------------------- reference SQL
 
@@ -385,22 +386,26 @@ def daily_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_daily(_daily(spark, data_dir))
 
 
-def event_replay_schedule(spark: SparkSession, data_dir: str, speed: int = 3600) -> DataFrame:
+def event_replay_schedule(spark: SparkSession, data_dir: str, speed: int = 3600, root: str | None = None) -> DataFrame:
     """Release offsets and slices for replaying the trip events at ``speed`` times real time.
 
     The schedule is written partitioned by ``slice_id`` with each slice in
     event-time order, so a replaying reader takes the slice folders in
     ascending order. The trip id breaks ties, so range partitioning splits even a
-    crowded second, or all events without a time, over several tasks. The schedule itself is returned; reading
-    the written folders back would only add a listing of every slice folder.
+    crowded second, or all events without a time, over several tasks. The events are also published as topic
+    records, slice after slice by partition and offset, those without a time last. The schedule itself is returned;
+    reading the written folders back would only add a listing of every slice folder.
     """
     trip_events = events.trip_events(events.trips_with_ids(spark, trip_path(data_dir)))
     schedule = events.replay_schedule(trip_events, speed)
-    out = run_folder(spark, "replay_schedule")
+    root = root or run_folder(spark, "replay_schedule")
     (
         schedule.repartitionByRange("slice_id", "event_time", "trip_id")
         .sortWithinPartitions("slice_id", "event_time")
         .write.partitionBy("slice_id")
-        .parquet(out)
+        .parquet(f"{root}/slices")
     )
+    in_turn = [F.col("slice_id").asc_nulls_last(), F.col("event_time"), F.col("trip_id")]
+    ordered = schedule.repartitionByRange(*in_turn).sortWithinPartitions(*in_turn)
+    write_topic(encode_trip_event(ordered), f"{root}/published", None)
     return schedule

@@ -110,9 +110,10 @@ def as_topic_records(records: DataFrame, topic: str | None, batch_id: int = 0) -
     )
 
 
-def write_topic(records: DataFrame, folder: str, topic: str, batch_id: int = 0) -> None:
+def write_topic(records: DataFrame, folder: str, topic: str | None, batch_id: int = 0) -> None:
     """Write ``(key, value)`` rows to file topic ``folder`` as micro-batch ``batch_id``.
 
+    Without ``topic`` the rows name their own topics in a column of that name.
     The batch lands in its own sub-folder. One that is complete stays as it is, since a running
     stream would take rewritten files for new input; an unfinished one is overwritten.
     """

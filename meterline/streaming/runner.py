@@ -9,23 +9,30 @@ checkpoint neither loses nor repeats a row in the sinks.
 from __future__ import annotations
 
 import json
+import threading
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from meterline.sources.topics import append_text, write_kafka, write_topic
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# How long to wait for a finished query's last report, which Spark delivers beside the query.
+REPORT_SECONDS = 60
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 @dataclass
 class FanOut:
-    """A ``foreachBatch`` sink that feeds several outputs from one micro-batch."""
+    """A ``foreachBatch`` sink that feeds several outputs from one micro-batch, all at the same time."""
 
     writers: list[BatchWriter] = field(default_factory=list)
 
@@ -38,8 +45,10 @@ class FanOut:
         try:
             if batch.isEmpty():
                 return
-            for write in self.writers:
-                write(batch, batch_id)
+            with ThreadPoolExecutor(len(self.writers)) as pool:
+                writes = [pool.submit(inheritable_thread_target(write), batch, batch_id) for write in self.writers]
+            for write in writes:
+                write.result()
         finally:
             batch.unpersist()
 
@@ -93,6 +102,39 @@ def report_writer(
     return write
 
 
+class ProgressTotals(StreamingQueryListener):
+    """Adds up what queries report batch by batch, of which Spark itself keeps only the latest reports."""
+
+    def __init__(self) -> None:
+        self.runs: dict[str, dict[str, int]] = defaultdict(
+            lambda: {"input_rows": 0, "rows_dropped_by_watermark": 0, "state_rows": 0}
+        )
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        totals = self.runs[str(progress.runId)]
+        totals["input_rows"] += progress.numInputRows
+        totals["rows_dropped_by_watermark"] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        if progress.stateOperators:
+            totals["state_rows"] = sum(op.numRowsTotal for op in progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery) -> dict[str, int]:
+        """Rows read, rows dropped behind the watermark and final state size of a query that has ended."""
+        if not self.ended[str(query.runId)].wait(REPORT_SECONDS):
+            raise TimeoutError(f"no final report of query {query.name}")
+        return self.runs[str(query.runId)]
+
+
 def run_stage(
     stream: DataFrame,
     sink: FanOut,
@@ -102,6 +144,7 @@ def run_stage(
     wait: bool = True,
     state_partitions: int | None = None,
     spill: bool = False,
+    metrics: str | None = None,
 ) -> StreamingQuery:
     """Start a stage query writing through ``sink`` with its own checkpoint.
 
@@ -112,6 +155,7 @@ def run_stage(
     partitions of a new query (a query keeps the number its checkpoint
     recorded); stages whose state is bounded by the calendar need few. With ``spill`` the state
     lives in RocksDB and can outgrow memory, for stages that remember single records.
+    A run that was waited for stores its totals in a folder of its own under ``metrics``, if given.
     """
     trigger = trigger or {"availableNow": True}
     writer = (
@@ -126,35 +170,31 @@ def run_stage(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if spill:
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
+    conf = spark.conf
+    totals = ProgressTotals()
+    wait = wait and bool(trigger.get("availableNow"))
+    if wait and metrics:
+        spark.streams.addListener(totals)
     previous = {name: conf.get(name) for name in settings}
     try:
-        for name, value in settings.items():
-            conf.set(name, value)
-        query = writer.start()
+        try:
+            for name, value in settings.items():
+                conf.set(name, value)
+            query = writer.start()
+        finally:
+            for name, value in previous.items():
+                conf.set(name, value)
+        if wait:
+            query.awaitTermination()
+            if metrics:
+                write_metrics(spark, f"{metrics}/run-{query.runId}", totals.of(query))
     finally:
-        for name, value in previous.items():
-            conf.set(name, value)
-    if wait and trigger.get("availableNow"):
-        query.awaitTermination()
+        if wait and metrics:
+            spark.streams.removeListener(totals)
     return query
 
 
-def progress_metrics(query: StreamingQuery) -> dict:
-    """Rows read, rows dropped behind the watermark and state size over the query's recent batches."""
-    dropped = 0
-    read = 0
-    state_rows = 0
-    for progress in query.recentProgress:
-        read += int(progress.get("numInputRows", 0) or 0)
-        for op in progress.get("stateOperators", []) or []:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        ops = progress.get("stateOperators", []) or []
-        if ops:
-            state_rows = sum(int(op.get("numRowsTotal", 0) or 0) for op in ops)
-    return {"input_rows": read, "rows_dropped_by_watermark": dropped, "state_rows": state_rows}
-
-
 def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> None:
     """Store a stage's metrics as one JSON line next to its outputs."""
     spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "value string").write.mode("overwrite").text(

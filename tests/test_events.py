@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from meterline.operators import events
 from meterline.operators.ordering import event_order, number_in_order
 from meterline.plans import topics, trip_file
+from meterline.sources.topics import read_topic
 
 
 def test_trip_ids_are_unique_and_repeatable(spark, sf001, odd):
@@ -85,3 +86,14 @@ def test_replay_schedule_laws(spark, odd):
         F.min("event_time").alias("lo"), F.max("event_time").alias("hi")
     ).orderBy("slice_id").collect()
     assert all(a["hi"] < b["lo"] for a, b in zip(bounds, bounds[1:]))
+
+
+def test_replayed_events_are_published_slice_after_slice(spark, odd, scratch):
+    schedule = trip_file.event_replay_schedule(spark, odd, root=f"{scratch}/replay")
+    value = F.from_json("value", "trip_id long, time long")
+    published = read_topic(spark, f"{scratch}/replay/published").orderBy("partition", "offset").select("topic", value["time"]).collect()
+    times = [time for _, time in published]
+    timed = [time for time in times if time is not None]
+    assert len(times) == schedule.count()
+    assert times == sorted(timed) + [None] * (len(times) - len(timed))
+    assert {topic for topic, _ in published} == {"trip-start", "trip-end"}

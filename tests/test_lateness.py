@@ -18,12 +18,12 @@ def brute_force_late(rows, delay=10, width=3600):
     """Replay (slot, seconds) rows slot by slot; what a slot brings counts for the watermark from the slot after the next."""
     by_slot: dict[int, list[int]] = {}
     for slot, secs in rows:
-        by_slot.setdefault(slot, []).append(secs)
+        by_slot.setdefault(slot, []).extend([] if secs is None else [secs])
     late, tops = [], []
     for slot in sorted(by_slot):
         if tops[:-1]:
             late.extend((slot, s) for s in by_slot[slot] if s - s % width + width <= max(tops[:-1]) - delay)
-        tops.append(max(by_slot[slot]))
+        tops.append(max(by_slot[slot], default=float("-inf")))
     return sorted(late)
 
 
@@ -32,7 +32,7 @@ def test_late_pickup_drops_match_a_brute_force_replay(spark, odd):
     parsed = records.select(
         F.from_json("value", TRIP_START_SCHEMA)["time"].alias("secs"),
         F.floor(F.unix_micros("timestamp") / 10_000_000).cast("long").alias("slot"),
-    ).where(F.col("secs").isNotNull())
+    )
     expected = brute_force_late([(r["slot"], r["secs"]) for r in parsed.collect()])
     got = streams.late_pickup_drops(spark, odd).select(
         "batch_slot", F.col("pickup_time").alias("secs")
@@ -40,6 +40,12 @@ def test_late_pickup_drops_match_a_brute_force_replay(spark, odd):
     assert sorted((r["batch_slot"], r["secs"]) for r in got) == expected
 
 
+def test_a_batch_without_any_time_is_a_batch(spark):
+    rows = [(0, 100), (1, 3700), (2, None), (3, 300)]
+    late = late_records(spark.createDataFrame(rows, "slot int, secs long"), "secs", "slot", 3600, 10).collect()
+    assert [(r["slot"], r["secs"]) for r in late] == [(3, 300)] == brute_force_late(rows)
+
+
 def test_a_stream_drops_the_records_called_late(spark, scratch):
     """Made-up pickups, one arrival batch a slot: the stream's hours lack just the late one."""
     slots = [[100], [3700], [300], [400], [7300]]
