@@ -150,20 +150,41 @@ def _groups(sets: DataFrame) -> DataFrame:
 
 
 def _compare(groups: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Links ``a, b`` that span the linked documents of every group.
+    """Links ``a, b`` that connect the linked documents of every group.
 
-    A group of more than ``BLOCK`` documents is dealt into parts, and every pair
-    of parts is compared in a task of its own.
+    A group of more than ``BLOCK`` documents is dealt into parts, and each part is compared together
+    with the group's leader. Documents that link with it are one class already; only the others are
+    compared with the rest of the group, so a group of near copies costs about as much as its size.
     """
     sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    dealt = groups.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    own_part = F.when(F.col("doc_id") == F.col("leader"), every_part).otherwise(F.array("part"))
+    blocks = dealt.select("doc_id", "leader", F.explode(own_part).alias("part"))
+    links = _linked(blocks, ["leader", "part"], docs, percent, shingle_words).checkpoint()
+
+    # A leader is the smallest document of its group, so what reaches it within a part has a link to it.
+    to_leader = links.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"))
+    loose = dealt.where("parts > 1 AND doc_id <> leader").join(to_leader, ["leader", "doc_id"], "left_anti").checkpoint()
+    if loose.isEmpty():
+        return links
+    shares = loose.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
+    every_share = F.sequence(F.lit(0), F.col("shares") - 1)
+    asking = loose.join(shares, "leader").withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares").cast("int"))
     blocks = (
-        groups.join(sizes, "leader")
-        .select("leader", "doc_id", part.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select("doc_id", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+        dealt.join(shares, "leader")
+        .select("doc_id", "leader", "part", F.explode(every_share).alias("share"))
+        .union(asking.select("doc_id", "leader", F.explode(every_part).alias("part"), "share"))
+        .distinct()
     )
+    return links.union(_linked(blocks, ["leader", "part", "share"], docs, percent, shingle_words))
+
+
+def _linked(blocks: DataFrame, key: list[str], docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Links ``a, b`` that span the linked documents of every block, a block being the rows with one ``key``."""
     return (
-        blocks.join(docs, "doc_id")
+        blocks.select("doc_id", F.xxhash64(*key).alias("block"))
+        .join(docs, "doc_id")
         .repartition("block")
         .sortWithinPartitions("block")
         .select("block", "doc_id", "text")
