@@ -57,7 +57,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         .select("content", "first.*")
     )
     groups = _groups(sets)
-    links = _compare(groups, docs, percent, shingle_words)
+    # Only documents in groups are compared, some of them twice, so their texts are set apart once.
+    texts = docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    links = _compare(groups, texts, percent, shingle_words)
     classes = connected_components(links, "a", "b")
     named = (
         sets.select("content", "doc_id")
