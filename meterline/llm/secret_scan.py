@@ -10,7 +10,6 @@ five layers down is reported where its outermost encoding stands.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import re
@@ -35,7 +34,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_BREAK = re.compile(r"[ \t\r]*+(?:\n|\\r\\n|\\n)[ \t\r\n]*+")
+# At least 20 characters, with or without line breaks among them.
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:{_BREAK.pattern})?+[A-Za-z0-9+/_-]){{19,}}+={{0,2}}")
+_WORD = re.compile(r"[A-Za-z]?[a-z]+")
 
 _SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_decoded long, n_unopened long"
 
@@ -152,12 +154,12 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
         inner = unescaped(layer)
         if inner:
             work.append(inner)
-        for m in _BASE64.finditer(layer.text) if longest_word(layer.text) >= 20 else ():
-            opened = unpacked(m[0])
+        for run, places in base64_runs(layer.text):
+            opened = unpacked(run)
             if opened is None:
                 unopened += 1
             elif opened:
-                work.append(packed_layer(layer, m.start(), m.end(), *opened))
+                work.append(packed_layer(layer, places, *opened))
     return base, sorted(known - set(base)), unopened
 
 
@@ -206,14 +208,38 @@ def _width(run: str, char: str) -> int:
     return len(run)
 
 
+def base64_runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Base64 in a text, joined over line breaks, as its characters and their places.
+
+    A word on the line before shifts the characters that are decoded together, so a run is also read from the
+    first line at each other distance modulo 4, and from every line that starts like compressed data.
+    """
+    for m in _BASE64.finditer(text):
+        edges = [m.start(), *(edge for b in _BREAK.finditer(text, m.start(), m.end()) for edge in b.span()), m.end()]
+        lines = list(zip(edges[::2], edges[1::2]))
+        size = sum(end - start for start, end in lines)
+        # Whole base64 has a multiple of 4 characters; plain words after it are the text that follows.
+        while len(lines) > 1 and size % 4 and _WORD.fullmatch(text, *lines[-1]):
+            start, end = lines.pop()
+            size -= end - start
+        run = "".join(text[start:end] for start, end in lines)
+        places = np.concatenate([np.arange(start, end) for start, end in lines])
+        at, read = 0, set()
+        for start, end in lines:
+            if at % 4 not in read or _opener(decoded(run[at : at + 8])):
+                read.add(at % 4)
+                yield run[at:], places[at:]
+            at += end - start
+
+
+def decoded(run: str) -> bytes:
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    return base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+
+
 def unpacked(run: str) -> tuple[str, bool] | tuple | None:
     """What a base64 run holds, as (text, whether it was compressed); () if no text; None if too large to open."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-    except (binascii.Error, ValueError):
-        return ()
-    packed = False
+    data, packed = decoded(run), False
     while opener := _opener(data):
         try:
             data = opener(data)
@@ -239,9 +265,9 @@ def _opener(data: bytes):
     return None
 
 
-def packed_layer(layer: Layer, start: int, end: int, text: str, packed: bool) -> Layer:
+def packed_layer(layer: Layer, places: np.ndarray, text: str, packed: bool) -> Layer:
     """A layer for decoded base64: exact to the character, or the whole run if it was compressed too."""
-    lo, hi = layer.ranges(start, end)
+    lo, hi = (places, places + 1) if layer.starts is None else (layer.starts[places], layer.ends[places])
     if packed:
         return Layer(text, np.full(len(text), lo[0]), np.full(len(text), hi.max()))
     edges = np.concatenate([[0], np.cumsum([len(c.encode("utf-8")) for c in text])]) * 8
