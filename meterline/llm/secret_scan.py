@@ -37,6 +37,7 @@ _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-
 _BREAK = re.compile(r"[ \t\r]*+(?:\n|\\r\\n|\\n)[ \t\r\n]*+")
 # At least 20 characters, with or without line breaks among them.
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:{_BREAK.pattern})?+[A-Za-z0-9+/_-]){{19,}}+={{0,2}}")
+_WIDE = re.compile(r"(?:\0[\x01-\x7f]){8,}|(?:[\x01-\x7f]\0){8,}")
 _WORD = re.compile(r"[A-Za-z]?[a-z]+")
 
 _SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_decoded long, n_unopened long"
@@ -151,9 +152,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
             for start, kind, end in plain_secrets(layer.text):
                 lo, hi = layer.source(start, end)
                 known.add((lo, kind, hi))
-        inner = unescaped(layer)
-        if inner:
-            work.append(inner)
+        work += [inner for inner in (unescaped(layer), narrowed(layer)) if inner]
         for run, places in base64_runs(layer.text):
             opened = unpacked(run)
             if opened is None:
@@ -189,6 +188,17 @@ def unescaped(layer: Layer) -> Layer | None:
     return Layer("".join([*pieces, text[at:]]), np.concatenate([*starts, lo]), np.concatenate([*ends, hi]))
 
 
+def narrowed(layer: Layer) -> Layer | None:
+    """The ASCII passages of UTF-16 in the layer, of either byte order; None if it has none."""
+    found = [(m.start() + (m[0][0] == "\0"), m.end()) for m in _WIDE.finditer(layer.text)] if "\0" in layer.text else []
+    if not found:
+        return None
+    lo, hi = layer.ranges(0, len(layer.text))
+    # Each passage keeps the character after it as a blank, which holds them apart.
+    places = np.concatenate([np.append(np.arange(start, end, 2), end - 1) for start, end in found])
+    return Layer("".join(layer.text[start:end:2] + " " for start, end in found), lo[places], hi[places])
+
+
 def _decode_escape(run: str) -> str:
     if run[0] == "%":
         return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
@@ -238,7 +248,11 @@ def decoded(run: str) -> bytes:
 
 
 def unpacked(run: str) -> tuple[str, bool] | tuple | None:
-    """What a base64 run holds, as (text, whether it was compressed); () if no text; None if too large to open."""
+    """What a base64 run holds, as (text, whether it was compressed); () if it cannot be opened; None if too large to open.
+
+    The text has one character for each byte. All patterns are ASCII, so they match the same in any encoding
+    that extends it, and also between bytes that are no text.
+    """
     data, packed = decoded(run), False
     while opener := _opener(data):
         try:
@@ -248,11 +262,7 @@ def unpacked(run: str) -> tuple[str, bool] | tuple | None:
         if len(data) > MAX_OPENED:
             return None
         packed = True
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return ()
-    return (text, packed) if text and all(c.isprintable() or c in "\t\n\r" for c in text) else ()
+    return data.decode("latin-1"), packed
 
 
 def _opener(data: bytes):
@@ -270,6 +280,6 @@ def packed_layer(layer: Layer, places: np.ndarray, text: str, packed: bool) -> L
     lo, hi = (places, places + 1) if layer.starts is None else (layer.starts[places], layer.ends[places])
     if packed:
         return Layer(text, np.full(len(text), lo[0]), np.full(len(text), hi.max()))
-    edges = np.concatenate([[0], np.cumsum([len(c.encode("utf-8")) for c in text])]) * 8
+    edges = np.arange(len(text) + 1) * 8
     last = len(lo) - 1
     return Layer(text, lo[np.minimum(edges[:-1] // 6, last)], hi[np.minimum((edges[1:] - 1) // 6, last)])
