@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import bz2
 import hashlib
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.session import table_path
 
 KINDS = ("assign", "access", "hex")
-MAX_OPENED = 1 << 26
+PIECE = 1 << 20
+MAX_RUN = 1 << 26
+MAX_DEPTH = 50
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -38,6 +41,12 @@ _BREAK = re.compile(r"[ \t\r]*+(?:\n|\\r\\n|\\n)[ \t\r\n]*+")
 # At least 20 characters, with or without line breaks among them.
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:{_BREAK.pattern})?+[A-Za-z0-9+/_-]){{19,}}+={{0,2}}")
 _WIDE = re.compile(r"(?:\0[\x01-\x7f]){8,}|(?:[\x01-\x7f]\0){8,}")
+# The end of a text, reversed, that may be part of an encoded run: also escaped, in UTF-16 or over line breaks.
+_OPEN_END = re.compile(r"(?:\0?+[A-Za-z0-9+/_=%\\&#;-]|(?:\0?+[ \t\r])*+\0?+\n(?:\0?+[ \t\r\n])*+)*+")
+_OVERLAP = 256
+# Compressed bytes taken at once; they may hold a thousand times as many, and far more with zstandard.
+_STEP = 256
+_DAMAGED = (OSError, ValueError, EOFError, zlib.error, zstandard.ZstdError)
 _WORD = re.compile(r"[A-Za-z]?[a-z]+")
 
 _SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_decoded long, n_unopened long"
@@ -51,7 +60,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``n_assign, n_access, n_hex`` count the secrets written plainly and ``base_sha256`` digests their spans;
     ``spans`` lists all as ``kind:start:end`` in code points, end exclusive, by start and kind, and
     ``n_decoded`` says how many of them only decoding revealed. A null text has none.
-    ``n_unopened`` counts compressed layers of over 64 MB, which are reported instead of opened.
+    Compressed layers are read as a stream, whatever their size. ``n_unopened`` counts places where that leaves something
+    unread: an unbroken encoded run of over 64 MB within compressed data, which is scanned in parts, or over 50 compressed layers in one another.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +71,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                 base, added, unopened = find_secrets(text.as_py() or "")
                 counts = [sum(kind == k for _, kind, _ in base) for k in range(3)]
                 digest = hashlib.sha256(written(base).encode()).hexdigest()
-                for column, value in zip(columns, [*counts, digest, written(base + added), len(added), unopened]):
+                for column, value in zip(columns, [*counts, digest, written(base + added), len(added), len(unopened)]):
                     column.append(value)
             kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()] * 2
             yield pa.RecordBatch.from_arrays(
@@ -73,7 +83,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text``, and every encoded run that holds one, replaced by ``mark``."""
+    """``docs`` with every secret in ``text``, and every encoded run that holds one, replaced by ``mark``.
+
+    So is an encoded run that could not be read as a whole.
+    """
     at = docs.columns.index("text")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +108,9 @@ def written(spans: list[Span]) -> str:
 
 
 def redacted(text: str, mark: str) -> str:
-    base, added, _ = find_secrets(text)
+    base, added, unopened = find_secrets(text)
     parts, at = [], 0
-    for start, _, end in sorted(base + added):
+    for start, _, end in sorted(base + added + unopened):
         if start >= at:
             parts += [text[at:start], mark]
         at = max(at, end)
@@ -137,15 +150,21 @@ class Layer:
         return self.starts[start:end], self.ends[start:end]
 
 
-def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
-    """Plain secrets, those that decoding adds, and the number of layers too large to open."""
+def find_secrets(text: str, depth: int = 0) -> tuple[list[Span], list[Span], list[Span]]:
+    """Plain secrets, those that decoding adds, and encoded runs that could not be read as a whole.
+
+    ``depth`` says how many compressed layers the text lies in; within them, only the kinds found count, not the places.
+    """
     base = plain_secrets(text)
-    known, seen, unopened = set(base), set(), 0
-    work = [Layer(text)]
+    known, seen, unopened = set(base), set(), set()
+    whole = Layer(text)
+    work = [whole]
     while work:
         layer = work.pop()
-        if layer.starts is not None:
-            state = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass") + layer.starts.tobytes(), digest_size=16).digest()
+        if layer is not whole:
+            state = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16)
+            state.update(b"" if layer.starts is None else layer.starts.tobytes())
+            state = state.digest()
             if state in seen:
                 continue
             seen.add(state)
@@ -153,13 +172,89 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
                 lo, hi = layer.source(start, end)
                 known.add((lo, kind, hi))
         work += [inner for inner in (unescaped(layer), narrowed(layer)) if inner]
-        for run, places in base64_runs(layer.text):
-            opened = unpacked(run)
-            if opened is None:
-                unopened += 1
-            elif opened:
-                work.append(packed_layer(layer, places, *opened))
-    return base, sorted(known - set(base)), unopened
+        for run, lines in base64_runs(layer.text):
+            data = decoded(run)
+            if _opener(data):
+                kinds, complete = packed_kinds(data, depth + 1)
+                lo, hi = layer.source(lines[0][0], lines[-1][1])
+                known |= {(lo, kind, hi) for kind in kinds}
+                unopened |= set() if complete else {(lo, 0, hi)}
+            else:
+                work.append(Layer(data.decode("latin-1")) if depth else decoded_layer(layer, lines, data))
+    return base, sorted(known - set(base)), sorted(unopened)
+
+
+def packed_kinds(data: bytes, depth: int) -> tuple[set[int], bool]:
+    """The kinds of secrets in compressed data, and whether all of it could be read."""
+    pieces = opened(iter([data]))
+    while _opener(first := b"".join(itertools.islice(pieces, 4))):
+        if depth >= MAX_DEPTH:
+            return set(), False
+        pieces, depth = opened(itertools.chain([first], pieces)), depth + 1
+    kinds, whole = set(), True
+    for text, cut in overlapping(itertools.chain([first], pieces)):
+        base, added, unopened = find_secrets(text, depth)
+        kinds |= {kind for _, kind, _ in base + added}
+        whole = whole and not cut and not unopened
+    return kinds, whole
+
+
+def overlapping(pieces: Iterator[bytes]) -> Iterator[tuple[str, bool]]:
+    """The stream as texts of bounded size, and whether an encoded run had to be cut at the end of one.
+
+    A text goes on until no encoded run crosses its end, and the next one starts with its last characters.
+    """
+    parts, size, enough, cut = [], 0, PIECE, False
+    for piece in pieces:
+        parts.append(piece.decode("latin-1"))
+        size += len(parts[-1])
+        if size < enough:
+            continue
+        text = "".join(parts)
+        tail = _OPEN_END.match(text[::-1]).end()
+        if tail > PIECE // 2 and size < MAX_RUN:
+            parts, enough = [text], 2 * size
+            continue
+        # What is left of a run that was cut is read at each distance modulo 4.
+        again, cut = 4 if cut else 1, tail > PIECE // 2
+        yield from ((text[skip:], cut) for skip in range(again))
+        parts = [text[-_OVERLAP if cut else -_OVERLAP - tail :]]
+        size, enough = len(parts[0]), len(parts[0]) + PIECE
+    text = "".join(parts)
+    yield from ((text[skip:], False) for skip in range(4 if cut else 1))
+
+
+def opened(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """What compressed data holds, all its members one after another; what follows them, or is damaged, comes as it is."""
+    unit, held, more = None, b"", b""
+    for piece in pieces:
+        for at in range(0, len(piece), _STEP):
+            held += piece[at : at + _STEP]
+            while held:
+                if unit is None:
+                    # Members may be padded with zeros.
+                    held = held.lstrip(b"\0")
+                    if len(held) < 4:
+                        break
+                    make = _opener(held)
+                    if make is None:
+                        yield held
+                        yield piece[at + _STEP :]
+                        yield from pieces
+                        return
+                    unit = make()
+                try:
+                    more = unit.decompress(held, PIECE) if isinstance(unit, bz2.BZ2Decompressor) else unit.decompress(held)
+                    while more:
+                        yield more
+                        more = b"" if unit.eof or getattr(unit, "needs_input", True) else unit.decompress(b"", PIECE)
+                except _DAMAGED:
+                    yield held
+                    yield piece[at + _STEP :]
+                    yield from pieces
+                    return
+                held, unit = (unit.unused_data, None) if unit.eof else (b"", unit)
+    yield held
 
 
 def unescaped(layer: Layer) -> Layer | None:
@@ -218,8 +313,8 @@ def _width(run: str, char: str) -> int:
     return len(run)
 
 
-def base64_runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
-    """Base64 in a text, joined over line breaks, as its characters and their places.
+def base64_runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Base64 in a text, joined over line breaks, as its characters and the places of its lines.
 
     A word on the line before shifts the characters that are decoded together, so a run is also read from the
     first line at each other distance modulo 4, and from every line that starts like compressed data.
@@ -233,12 +328,11 @@ def base64_runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
             start, end = lines.pop()
             size -= end - start
         run = "".join(text[start:end] for start, end in lines)
-        places = np.concatenate([np.arange(start, end) for start, end in lines])
         at, read = 0, set()
-        for start, end in lines:
-            if at % 4 not in read or _opener(decoded(run[at : at + 8])):
+        for n, (start, end) in enumerate(lines):
+            if at % 4 not in read or _opener(decoded(run[at : at + 2 * _STEP])):
                 read.add(at % 4)
-                yield run[at:], places[at:]
+                yield run[at:], lines[n:]
             at += end - start
 
 
@@ -247,39 +341,38 @@ def decoded(run: str) -> bytes:
     return base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
 
 
-def unpacked(run: str) -> tuple[str, bool] | tuple | None:
-    """What a base64 run holds, as (text, whether it was compressed); () if it cannot be opened; None if too large to open.
+def _opener(data: bytes):
+    """What makes a decompressor for data that starts like this; None if it is not compressed."""
+    if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
+        make = _inflater
+    elif data[:3] == b"BZh":
+        make = bz2.BZ2Decompressor
+    elif data[:4] == b"\x28\xb5\x2f\xfd" or data[1:4] == b"\x2a\x4d\x18" and data[0] >> 4 == 5:
+        make = _zstandard
+    else:
+        return None
+    try:
+        make().decompress(data[:_STEP])  # Text can start like this too.
+    except _DAMAGED:
+        return None
+    return make
 
-    The text has one character for each byte. All patterns are ASCII, so they match the same in any encoding
-    that extends it, and also between bytes that are no text.
-    """
-    data, packed = decoded(run), False
-    while opener := _opener(data):
-        try:
-            data = opener(data)
-        except (OSError, ValueError, EOFError, zlib.error, zstandard.ZstdError):
-            return ()
-        if len(data) > MAX_OPENED:
-            return None
-        packed = True
-    return data.decode("latin-1"), packed
 
+def _inflater():
+    return zlib.decompressobj(47)
 
-def _opener(data: bytes):
-    if data[:2] == b"\x1f\x8b" or data[:2] in (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-        return lambda d: zlib.decompressobj(47).decompress(d, MAX_OPENED + 1)
-    if data[:3] == b"BZh":
-        return lambda d: bz2.BZ2Decompressor().decompress(d, MAX_OPENED + 1)
-    if data[:4] == b"\x28\xb5\x2f\xfd":
-        return lambda d: zstandard.ZstdDecompressor().stream_reader(d).read(MAX_OPENED + 1)
-    return None
+
+def _zstandard():
+    return zstandard.ZstdDecompressor().decompressobj()
 
 
-def packed_layer(layer: Layer, places: np.ndarray, text: str, packed: bool) -> Layer:
-    """A layer for decoded base64: exact to the character, or the whole run if it was compressed too."""
+def decoded_layer(layer: Layer, lines: list[tuple[int, int]], data: bytes) -> Layer:
+    """A layer for what base64 in these lines holds, exact to the character.
+
+    Its text has one character for each byte. All patterns are ASCII, so they match the same in any encoding
+    that extends it, and also between bytes that are no text.
+    """
+    places = np.concatenate([np.arange(start, end) for start, end in lines])
     lo, hi = (places, places + 1) if layer.starts is None else (layer.starts[places], layer.ends[places])
-    if packed:
-        return Layer(text, np.full(len(text), lo[0]), np.full(len(text), hi.max()))
-    edges = np.arange(len(text) + 1) * 8
-    last = len(lo) - 1
-    return Layer(text, lo[np.minimum(edges[:-1] // 6, last)], hi[np.minimum((edges[1:] - 1) // 6, last)])
+    edges, last = np.arange(len(data) + 1) * 8, len(lo) - 1
+    return Layer(data.decode("latin-1"), lo[np.minimum(edges[:-1] // 6, last)], hi[np.minimum((edges[1:] - 1) // 6, last)])
