@@ -16,6 +16,7 @@ from meterline.session import table_path
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_LOST_PERCENT = 40
+MAX_PHRASE_PERCENT = 20
 WINDOW = 8
 
 _SPACES = " \t\n\v\f\r"
@@ -139,4 +140,6 @@ def line_passes(line: str) -> bool:
         if sum(bool(_SYMBOL_WORD.search(w)) for w in words) * 4 > len(words):
             return False
     lower = line.lower()
-    return not any(phrase in lower for phrase in _BOILERPLATE)
+    phrases = sum(lower.count(phrase) * len(phrase.split()) for phrase in _BOILERPLATE if phrase in lower)
+    # A paragraph may mention such a phrase; a line too short to be a text of its own, or full of them, is a notice.
+    return not phrases or len(words) >= MIN_WORDS and 100 * phrases <= MAX_PHRASE_PERCENT * len(words)
