@@ -46,6 +46,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     smallest document of each shared table entry; a group is compared in blocks
     of bounded size, and only a spanning tree of its links leaves a task.
     """
+    return _classes(docs, percent, shingle_words).drop("content")
+
+
+def _classes(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``content``, the digest of their shingle set."""
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     half_keys = math.ceil(math.log(MISSED / 2) / math.log(1 - (min(percent, 99) / 100) ** HALF_WIDTH))
@@ -70,6 +75,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     return signed.join(named, "content", "left").select(
         "doc_id",
         "n_shingles",
+        "content",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
@@ -81,9 +87,29 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """The rows of ``docs`` without the documents that near-duplicate another one, of each class the smallest ``doc_id`` stays."""
-    dropped = near_duplicates(docs, percent, shingle_words).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` without the documents that near-duplicate another one, of each class the smallest ``doc_id`` stays.
+
+    Rows with equal shingle sets that share a ``doc_id`` become one row. So do those without a ``doc_id``, which go
+    altogether if a document with one has the same set. Rows without words have no set to compare; one stays for each ``doc_id``.
+    """
+    classes = _classes(docs, percent, shingle_words)
+    dropped = classes.where("NOT kept").select("doc_id").distinct()
+    left = docs.join(dropped, "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return left
+
+    digest = F.udf(lambda text: _digest(shingle_set(text, shingle_words)), "binary")("text")
+    single = left.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
+    again = left.join(repeated, "doc_id", "left_semi").withColumn("_content", digest).dropDuplicates(["doc_id", "_content"])
+    unnamed = left.where("doc_id IS NULL").withColumn("_content", digest)
+    named = classes.where("doc_id IS NOT NULL AND content IS NOT NULL").select(F.col("content").alias("_content"))
+    copies = unnamed.where("_content IS NOT NULL").dropDuplicates(["_content"]).join(named, "_content", "left_anti")
+    return single.unionByName(again.drop("_content")).unionByName(copies.drop("_content")).unionByName(unnamed.where("_content IS NULL").drop("_content"))
+
+
+def _digest(shingles: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
 def _signer(shingle_words: int, half_keys: int, half_width: int):
@@ -106,7 +132,7 @@ def _signer(shingle_words: int, half_keys: int, half_width: int):
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), shingle_words)
                 sizes.append(len(shingles))
-                contents.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                contents.append(_digest(shingles))
                 keys.append(half_key_rows(shingles) if len(shingles) else np.zeros(2 * half_keys, np.int64))
             both = np.array(keys, np.int64).reshape(len(keys), 2, half_keys)
             steps = pa.array(np.arange(0, len(keys) * half_keys + 1, half_keys, dtype=np.int32))
