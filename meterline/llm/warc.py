@@ -35,7 +35,7 @@ def write_pages(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest ``page_id`` is written in full
     and the others as revisits of it, without payload. A null ``html`` is an empty payload; a null or blank ``url`` is written as ``urn:page``
-    and the id. Rows without a ``page_id`` are written in full. ``compression="none"`` gives larger files that can be read in splits.
+    and the id. Rows that repeat a ``page_id`` are judged each by its own payload. Rows without a ``page_id`` are written in full. ``compression="none"`` gives larger files that can be read in splits.
     """
     checkpoint_root(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
@@ -44,9 +44,9 @@ def write_pages(
     )
     large = rows.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest", "size")
     copies = large.groupBy("digest", "size").agg(F.max("page_id").alias("full"), F.count("*").alias("n")).where("n > 1")
-    revisits = large.join(copies, ["digest", "size"]).where("page_id <> full").select("page_id", "full").distinct().checkpoint()
+    revisits = large.join(copies, ["digest", "size"]).where("page_id <> full").select("page_id", "digest", "full").distinct().checkpoint()
     # Few revisits go to the pages; beyond that, the pages are shuffled to them.
-    rows = rows.join(F.broadcast(revisits) if revisits.count() <= MAX_BROADCAST_ROWS else revisits, "page_id", "left")
+    rows = rows.join(F.broadcast(revisits) if revisits.count() <= MAX_BROADCAST_ROWS else revisits, ["page_id", "digest"], "left")
     revisit = F.col("full").isNotNull()
     urn = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")))
     # A line break or blank in a URL would break the header.

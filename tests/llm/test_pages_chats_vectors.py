@@ -63,6 +63,13 @@ def test_nearest_neighbours_equal_brute_force_on_a_small_table(spark):
     assert nearest.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_a_repeated_page_id_keeps_its_own_payload(spark, scratch):
+    rows = [(1, "u", "a" * 2000), (1, "u", "b" * 2000), (2, "u", "b" * 2000)]
+    warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/pages")
+    got = [(r["page_id"], r["record_type"], r["html"]) for r in warc.read_pages(spark, f"{scratch}/pages").collect()]
+    assert sorted(got, key=str) == [(1, "response", "a" * 2000), (1, "revisit", None), (2, "response", "b" * 2000)]
+
+
 def test_archives_round_trip_with_record_starts_in_payloads(spark, scratch):
     # Made-up payloads that hold whole and broken record headers.
     fake = "x" * 50 + "\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 10\r\n\r\n"
