@@ -71,16 +71,20 @@ def decode(value: Column | str, schema: T.StructType) -> Column:
     """Parse ``value`` text with a fixed schema; null unless the text is one complete JSON object.
 
     The text is read as the only item of an array, so that anything after the object, a second object
-    included, makes the whole text unreadable instead of being ignored.
+    included, makes the whole text unreadable instead of being ignored. The item's position is calculated,
+    as Spark parses a text once for all its fields only if no condition stands before them.
     """
     value = F.col(value) if isinstance(value, str) else value
     items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), _STRICT)
-    return F.when(F.size(items) == 1, items[0])
+    return F.get(items, 1 - F.size(items))
 
 
 def _instant(text: Column) -> Column:
-    """An ISO-8601 instant written as text, read as UTC unless it names an offset; null for other text."""
-    dated = F.when(text.rlike(r"^\s*\d{4,}-\d"), F.trim(text))
+    """An ISO-8601 instant written as text, read as UTC unless it names an offset; null for other text.
+
+    Years after 9999 bear a sign.
+    """
+    dated = F.when(text.rlike(r"^\s*[+-]?\d{4,}-\d"), F.trim(text))
     return F.when(dated.rlike(r"\d:\d.*([zZ]|[+-]\d{1,2}(:?\d{2})?)$"), dated).otherwise(F.concat(dated, F.lit("Z"))).try_cast("timestamp")
 
 

@@ -7,11 +7,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.functions.wire import TOPIC_HOURLY
+from meterline.functions.wire import TOPIC_HOURLY, decode_hourly
 from meterline.plans import streams
 from meterline.sources.topics import read_table_stream, read_topic, read_topic_stream, topic_folder, write_topic
 from meterline.streaming import stages
 from meterline.streaming.runner import FanOut, read_rows, run_stage, table_writer
+from tests.compare import spark_rows
 
 BASE = 1738368000  # 2025-02-01 00:00:00 UTC
 
@@ -86,12 +87,9 @@ def test_hourly_topic_written_by_stage_decodes_to_its_rows(spark, sf001, scratch
     streams.hourly_stage(spark, read_table_stream(spark, f"{sf001}/start_messages.parquet"), root)
     rows = read_rows(spark, f"{root}/tables/hourly", streams.HOURLY_ROW)
     topic = read_topic(spark, topic_folder(root, TOPIC_HOURLY))
-    from meterline.functions.wire import decode_hourly
-
-    back = decode_hourly(topic).where(F.col("hour_start") < F.lit("9999-01-01").cast("timestamp"))
-    near = rows.where(F.col("hour_start") < F.lit("9999-01-01").cast("timestamp"))
-    assert back.select(*streams.HOURLY_ROW.fieldNames()).exceptAll(near).count() == 0
-    assert near.exceptAll(back.select(*streams.HOURLY_ROW.fieldNames())).count() == 0
+    back = decode_hourly(topic).select(*rows.columns)
+    assert rows.where("hour_start >= TIMESTAMP'+10000-01-01 00:00:00Z'").count() > 0
+    assert spark_rows(back) == spark_rows(rows)
 
 
 def test_live_runs_raise_the_same_alerts(spark, sf0001):

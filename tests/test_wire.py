@@ -17,6 +17,7 @@ from meterline.functions.wire import (
     encode_trip_event,
 )
 from meterline.operators import rollups
+from tests.compare import spark_rows
 
 UTC = datetime.timezone.utc
 
@@ -119,3 +120,13 @@ def test_numbers_are_no_instants_and_huge_times_are_null(spark):
     assert wire.decode_hourly(hourly).first()["hour_start"] is None
     start = spark.createDataFrame([('{"trip_id": 1, "time": 1748736000000000}',)], "value string")
     assert tuple(wire.decode_trip_start(start).first()) == (1, None, None)
+
+
+@pytest.mark.parametrize("second", [1748736000, 253402300800, 1762000000000])
+def test_hours_and_days_of_any_year_are_read_back(spark, second):
+    """Hours of 2025, of the first second after year 9999, and of a time written in milliseconds."""
+    t = F.timestamp_seconds(F.lit(second))
+    hour = spark.range(1).select(t.alias("hour_start"), F.lit(3).cast("long").alias("trip_count"), t.alias("first_trip_time"), t.alias("last_trip_time"))
+    assert spark_rows(decode_hourly(encode_hourly(hour))) == spark_rows(hour)
+    day = rollups.daily_counts(hour)
+    assert spark_rows(decode_daily(encode_daily(day))) == spark_rows(day)
