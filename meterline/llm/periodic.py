@@ -28,6 +28,8 @@ SHORT = 24
 CHUNK_WORDS = 1_000_000
 
 _NEVER = np.uint64(2**64 - 1)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(29)
 _SCHEMA = (
     "doc_id long, n_runs long, start long, length long, period long, exponent_milli long, runs array<struct<start:long,length:long,period:long>>, "
     "collapsed string"
@@ -109,7 +111,7 @@ def _longer_periods(words: np.ndarray, known: np.ndarray, scale: int, texts: lis
     dense = known[(known[:, 2] <= context // 3) & (known[:, 1] - known[:, 0] >= context)]
     proposals = [_joined_periods(words, dense, scale)]
     for lo, hi in texts:
-        hashes = window_hashes(words[lo:hi], context)
+        hashes = _context_hashes(words[lo:hi], context)
         inside = dense[np.searchsorted(dense[:, 0], lo) : np.searchsorted(dense[:, 0], hi)]
         for start, end, _ in inside.tolist():
             hashes[start - lo : end - lo - context + 1] = _NEVER
@@ -127,6 +129,16 @@ def _longer_periods(words: np.ndarray, known: np.ndarray, scale: int, texts: lis
     return np.array(found, np.int64).reshape(-1, 3)
 
 
+def _context_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each position on, put together from the hashes of its halves."""
+    if size <= LEAST_WORDS:
+        return window_hashes(words, size)
+    half = size // 2
+    halves = _context_hashes(words, half)
+    mixed = (halves[: len(halves) - half] ^ (halves[: len(halves) - half] >> _SHIFT)) * _MIX + halves[half:]
+    return (mixed ^ (mixed >> _SHIFT)) * _MIX
+
+
 def _synchronising(hashes: np.ndarray, window: int) -> np.ndarray:
     """Positions whose hash is the least of some ``window`` consecutive ones."""
     if len(hashes) < window:
