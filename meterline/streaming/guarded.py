@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from meterline.functions.timecols import HOUR_SECONDS, bucket_start_seconds, instant_seconds, seconds_to_ts, slot_of
 from meterline.operators.lateness import running_watermark
-from meterline.streaming.carried import Tables
+from meterline.streaming.carried import Keep, Tables
 
 SLOT_SECONDS = 10
 DELAY_SECONDS = 10
@@ -27,7 +27,7 @@ OUTPUTS = {
 }
 
 
-def guarded_step(records: DataFrame | None, state: Tables) -> Tables:
+def guarded_step(records: DataFrame | None, state: Tables, keep: Keep) -> Tables:
     """Sort new trip-start records into impossible, late and timely pickups, and count the hours that have closed.
 
     ``records`` are decoded, with their broker ``timestamp``. Those of one 10-second slot of it arrive together. A pickup is late if its hour
@@ -54,8 +54,9 @@ def guarded_step(records: DataFrame | None, state: Tables) -> Tables:
         slots = slots.unionByName(new.groupBy("slot").agg(latest)).groupBy("slot").agg(F.max("latest").alias("latest"))
         judged = new.where("possible").join(running_watermark(slots, "slot", "latest", DELAY_SECONDS), "slot", "left")
         is_late = F.coalesce(_hour_end() <= F.greatest("watermark", F.lit(until).cast("long")), F.lit(False))
-        late = judged.where(is_late).select(*columns)
-        timely = timely.unionByName(judged.where(~is_late).select(*columns)).dropDuplicates(["partition", "offset"])
+        judged = keep(judged.select(*columns, is_late.alias("is_late")))
+        late = judged.where("is_late").select(*columns)
+        timely = timely.unionByName(judged.where("NOT is_late").select(*columns)).dropDuplicates(["partition", "offset"])
 
     # The two newest slots may go on; of the others only the latest pickup matters.
     newest = F.least(F.row_number().over(Window.orderBy(F.desc("slot"))), F.lit(3))
