@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import detector, producer, streams, topics, trip_file
+from meterline.plans import demand, detector, live, loads, producer, streams, topics, trip_file, trips
 from meterline.session import build_session
 
-_MODULES = (trip_file, topics, detector, producer, streams)
+_MODULES = (trip_file, topics, detector, producer, streams, trips, demand, live, loads)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

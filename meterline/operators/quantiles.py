@@ -10,15 +10,22 @@ from pyspark.sql.window import Window
 
 
 def median_and_p90(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``keys, n, median, p90`` of groups given as ``keys, value, n``: each value once with its number, null values aside.
+    """``keys, members, n, median, p90`` of groups given as ``keys, value, n``: each value once with its number.
 
-    ``median`` is the mean of the two middle values if the number is even; ``p90`` the least value that 90 % do not exceed. A group has as many rows as it has values, not members.
+    ``members`` counts all, ``n`` those with a value. ``median`` is the mean of the two middle values if ``n`` is even; ``p90`` the least value
+    that 90 % do not exceed. A group has as many rows as it has values, not members.
     """
-    up_to = F.sum("n").over(Window.partitionBy(*keys).orderBy(value))
-    ranked = counts.where(F.col(value).isNotNull()).select(*keys, value, up_to.alias("up_to"), F.sum("n").over(Window.partitionBy(*keys)).alias("all"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.select(
+        *keys,
+        value,
+        F.sum("n").over(group.orderBy(F.asc_nulls_last(value))).alias("up_to"),
+        F.sum("n").over(group).alias("members"),
+        F.sum(F.when(F.col(value).isNotNull(), F.col("n")).otherwise(0)).over(group).alias("valued"),
+    )
 
     def least(condition: str):
         return F.min(F.when(F.expr(condition), F.col(value)))
 
-    median = (least("2 * up_to >= all") + least("2 * up_to > all")) / 2
-    return ranked.groupBy(*keys, F.col("all").alias("n")).agg(median.alias("median"), least("10 * up_to >= 9 * all").alias("p90"))
+    median = (least("2 * up_to >= valued") + least("2 * up_to > valued")) / 2
+    return ranked.groupBy(*keys, "members", F.col("valued").alias("n")).agg(median.alias("median"), least("10 * up_to >= 9 * valued").alias("p90"))

@@ -10,6 +10,13 @@ from meterline.functions.wire import decode_daily, decode_hourly, decode_trip_en
 from meterline.session import run_folder, table_path
 from meterline.sources.tables import read_table, trip_scan
 
+# Trips that took time, in epoch seconds (DuckDB).
+TIMED_TRIPS_CTE = (
+    "t AS (SELECT epoch_us(tpep_pickup_datetime) // 1000000 AS p, epoch_us(tpep_dropoff_datetime) // 1000000 AS d, "
+    "PULocationID AS a, DOLocationID AS b FROM trip_records WHERE epoch_us(tpep_dropoff_datetime) // 1000000 > "
+    "epoch_us(tpep_pickup_datetime) // 1000000)"
+)
+
 
 def trip_path(data_dir: str) -> str:
     return table_path(data_dir, "trip_records")
@@ -27,6 +34,20 @@ def trip_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that took time: pickup and dropoff in epoch seconds, and both zones."""
+    return (
+        trip_scan(spark, trip_path(data_dir))
+        .select(
+            wall_seconds("tpep_pickup_datetime").alias("pickup"),
+            wall_seconds("tpep_dropoff_datetime").alias("dropoff"),
+            F.col("PULocationID").alias("start_location_id"),
+            F.col("DOLocationID").alias("end_location_id"),
+        )
+        .where("dropoff > pickup")
+    )
+
+
 def start_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded trip-start records, one per ``(partition, offset)``.
 

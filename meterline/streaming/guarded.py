@@ -46,9 +46,11 @@ def guarded_step(records: DataFrame | None, state: Tables, keep: Keep) -> Tables
     if records is not None:
         # Partitions may lag behind one another; what comes later than a newer slot belongs to that one.
         slot = F.greatest(slot_of("timestamp", SLOT_SECONDS), F.lit(last_slot).cast("long"))
-        new = records.dropDuplicates(["partition", "offset"]).select(
+        unique = records.dropDuplicates(["partition", "offset"])
+        new = unique.select(
             "*", instant_seconds("start_time").alias("pickup_time"), slot.alias("slot"), (F.col("start_time") <= F.col("timestamp")).alias("possible")
         )
+        new = keep(new)
         impossible = new.where("NOT possible").select(*columns, "timestamp")
         latest = F.max(F.when(F.col("possible"), F.col("pickup_time"))).alias("latest")
         slots = slots.unionByName(new.groupBy("slot").agg(latest)).groupBy("slot").agg(F.max("latest").alias("latest"))

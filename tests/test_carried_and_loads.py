@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.functions import wire
 from meterline.plans import demand, live, loads, streams, topics
 from meterline.sources.topics import read_topic_stream
 from meterline.streaming.carried import CarriedStage
@@ -161,3 +162,20 @@ def test_route_counts_come_close_from_stored_summaries(spark, sf001, scratch):
     for (day, period), (n, routes) in got.items():
         seen = [route for d in range(day - period + 1, day + 1) for route in by_day.get(d, [])]
         assert n == len(seen) and abs(routes - len(set(seen))) <= 0.05 * len(set(seen))
+
+
+def test_forecast_beats_the_week_before_and_ignores_its_own_week(spark, sf001, scratch):
+    rows = demand.hourly_demand_forecast(spark, sf001).selectExpr("unix_seconds(hour_start) div 3600 AS h", "backtest", "actual_trips", "expected_trips").collect()
+    actual = {r["h"]: r["actual_trips"] for r in rows if r["actual_trips"] is not None}
+    tested = [r for r in rows if r["h"] in actual and r["h"] - 168 in actual]
+    assert len(rows) == 840 and len(tested) > 400
+    error = sum(abs(r["expected_trips"] - actual[r["h"]]) for r in tested)
+    assert error <= 0.85 * sum(abs(actual[r["h"] - 168] - actual[r["h"]]) for r in tested)
+
+    start = max(r["h"] for r in rows) + 1 - 2 * 168
+    known = loads.hourly_records(spark, sf001).where(F.unix_seconds("hour_start") < start * 3600)
+    wire.encode_hourly(known).select(
+        "key", "value", F.lit("hourly-counts").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp")
+    ).write.parquet(f"{scratch}/hourly_messages.parquet")
+    again = demand.hourly_demand_forecast(spark, scratch).where("NOT backtest").selectExpr("unix_seconds(hour_start) div 3600 AS h", "expected_trips").collect()
+    assert {r["h"]: r["expected_trips"] for r in again} == {r["h"]: r["expected_trips"] for r in rows if start <= r["h"] < start + 168}
