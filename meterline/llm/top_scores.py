@@ -17,6 +17,7 @@ from meterline.session import checkpoint_root, table_path
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 4096
+TOGETHER = 128
 SCALE = 64
 
 _TERMS = "array<struct<term:long,weight:long>>"
@@ -99,7 +100,7 @@ def best_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 class Shard:
     """The inverted lists of some rows, which are numbered by ascending id.
 
-    The list of a term that most rows have is kept as a column with a weight for every row, the others as row numbers and weights.
+    The lists of terms that most rows have are kept as columns with a weight for every row, the others as row numbers and weights.
     """
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
@@ -110,68 +111,76 @@ class Shard:
         row = np.repeat(number, sizes)
         by_term = np.lexsort((row, terms))
         names, starts = np.unique(terms[by_term], return_index=True)
-        self.lists = {}
+        self.lists, self.column_of, self.bounds, columns = {}, {}, {}, []
         for name, at in zip(names.tolist(), np.split(by_term, starts[1:]) if len(names) else []):
             rows, values = row[at], weights[at].astype(float)
-            bounds = min(values.min(), 0.0), max(values.max(), 0.0)
+            self.bounds[name] = min(values.min(), 0.0), max(values.max(), 0.0)
             if 2 * len(rows) > len(ids):
-                column = np.zeros(len(ids))
-                column[rows] = values
-                rows, values = None, column
-            self.lists[name] = rows, values, bounds
-
-    def best(self, terms: list[int], weights: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and ids of the ``k`` best rows, best first."""
-        lists = [(weight, *self.lists[term]) for term, weight in zip(terms, weights) if term in self.lists]
-        bounds = np.array([max(weight * low, weight * high) for weight, _, _, (low, high) in lists])
-        order = np.argsort(-bounds)
-        lists = [lists[i] for i in order.tolist()]
-        # What the terms from each one on can add at most.
-        rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0.0)
-        scores = np.zeros(len(self.ids))
-        half = len(lists) // 2
-        for posting in lists[:half]:
-            _add(scores, *posting[:3])
-        least = self._threshold(scores, lists[half:], k)
-        live = None
-        for at, (weight, rows, values, _) in enumerate(lists[half:], half):
-            if live is None and rest[at] < least:
-                # The terms from here on are non-essential: only rows that got far enough by the others are looked up.
-                able = np.flatnonzero(scores + rest[at] >= least)
-                live = able if 8 * len(able) < len(scores) else None
-            if live is None:
-                _add(scores, weight, rows, values)
+                self.column_of[name] = len(columns)
+                columns.append(np.zeros(len(ids)))
+                columns[-1][rows] = values
             else:
-                scores[live] += weight * _look_up(rows, values, live)
-                live = live[scores[live] + rest[at + 1] >= least]
-        live = np.flatnonzero(scores >= least) if live is None else live
-        top = live[np.lexsort((live, -scores[live]))[:k]]
-        return scores[top], self.ids[top]
-
-    def _threshold(self, scores: np.ndarray, lists: list[tuple], k: int) -> float:
+                self.lists[name] = rows, values
+        self.columns = np.array(columns).reshape(-1, len(ids))
+
+    def best(self, queries: list[list[tuple[int, int]]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Scores and ids of the ``k`` best rows for each query of terms and weights, best first."""
+        queries = [[(t, w) for t, w in query if t in self.bounds] for query in queries]
+        # What the terms of a query from each one on can add at most, those that can add most first.
+        rests = []
+        for query in queries:
+            bounds = [max(w * self.bounds[t][0], w * self.bounds[t][1]) for t, w in query]
+            order = sorted(range(len(query)), key=bounds.__getitem__, reverse=True)
+            query[:] = [query[i] for i in order]
+            rests.append(np.append(np.cumsum([bounds[i] for i in order[::-1]])[::-1], 0.0))
+        halves = [len(query) // 2 for query in queries]
+        scores = self._traverse([query[:half] for query, half in zip(queries, halves)])
+        least = [self._threshold(row, query[half:], k) for row, query, half in zip(scores, queries, halves)]
+        # Non-essential terms stay below the threshold together. Looking them up pays once they stay well below it.
+        cuts = [max(half, int((rest >= low / 3).sum()) if low > 0 else len(query)) for query, half, rest, low in zip(queries, halves, rests, least)]
+        scores += self._traverse([query[half:cut] for query, half, cut in zip(queries, halves, cuts)])
+        return [self._finish(row, query[cut:], rest[cut:], low, k) for row, query, cut, rest, low in zip(scores, queries, cuts, rests, least)]
+
+    def _traverse(self, parts: list[list[tuple[int, int]]]) -> np.ndarray:
+        """What the given terms of each query add to every row's score."""
+        weights = np.zeros((len(parts), len(self.columns)))
+        for number, part in enumerate(parts):
+            for term, weight in part:
+                if term in self.column_of:
+                    weights[number, self.column_of[term]] = weight
+        scores = weights @ self.columns
+        for row, part in zip(scores, parts):
+            for term, weight in part:
+                if term in self.lists:
+                    rows, values = self.lists[term]
+                    row[rows] += weight * values
+        return scores
+
+    def _threshold(self, scores: np.ndarray, terms: list[tuple[int, int]], k: int) -> float:
         """The least of ``k`` full scores, of rows that lead so far; none if there are fewer rows."""
         if len(scores) <= k:
             return -np.inf
         leading = np.argpartition(scores, len(scores) - k)[-k:]
-        full = scores[leading]
-        for weight, rows, values, _ in lists:
-            full = full + weight * _look_up(rows, values, leading)
-        return full.min()
-
-
-def _add(scores: np.ndarray, weight: int, rows: np.ndarray | None, values: np.ndarray) -> None:
-    if rows is None:
-        scores += weight * values
-    else:
-        scores[rows] += weight * values
-
-
-def _look_up(rows: np.ndarray | None, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The weights of the ``wanted`` rows, zero for those not in the list."""
-    if rows is None:
-        return values[wanted]
-    at = np.minimum(np.searchsorted(rows, wanted), len(rows) - 1)
-    return np.where(rows[at] == wanted, values[at], 0.0)
+        return sum((weight * self._look_up(term, leading) for term, weight in terms), scores[leading]).min()
+
+    def _finish(self, scores: np.ndarray, terms: list[tuple[int, int]], rest: np.ndarray, least: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Look up the last terms for the rows that can still reach the ``least`` score, and rank these."""
+        live = np.flatnonzero(scores + rest[0] >= least)
+        full = scores[live]
+        for (term, weight), after in zip(terms, rest[1:]):
+            full += weight * self._look_up(term, live)
+            able = full + after >= least
+            live, full = live[able], full[able]
+        top = np.lexsort((live, -full))[:k]
+        return full[top], self.ids[live[top]]
+
+    def _look_up(self, term: int, wanted: np.ndarray) -> np.ndarray:
+        """The weights of the ``wanted`` rows for a term, zero for those without it."""
+        if term in self.column_of:
+            return self.columns[self.column_of[term], wanted]
+        rows, values = self.lists[term]
+        at = np.minimum(np.searchsorted(rows, wanted), len(rows) - 1)
+        return np.where(rows[at] == wanted, values[at], 0.0)
 
 
 def _searcher(k: int):
@@ -182,9 +191,10 @@ def _searcher(k: int):
             sizes, terms, weights = _terms_of(asks["terms"])
             ends = np.cumsum(sizes)
             ask = asks["ask"].to_numpy()
-            for start, end in zip(ends - sizes, ends):
-                scores, ids = shard.best(terms[start:end].tolist(), weights[start:end].tolist(), k)
-                found.append([{"score": int(s), "id": i} for s, i in zip(scores.tolist(), ids.tolist())])
+            queries = [list(zip(terms[start:end].tolist(), weights[start:end].tolist())) for start, end in zip(ends - sizes, ends)]
+            for at in range(0, len(queries), TOGETHER):
+                for scores, ids in shard.best(queries[at : at + TOGETHER], k):
+                    found.append([{"score": int(s), "id": i} for s, i in zip(scores.tolist(), ids.tolist())])
         best = pa.list_(pa.struct([("score", pa.int64()), ("id", pa.int64())]))
         return pa.table({"ask": pa.array(ask, pa.int64()), "best": pa.array(found, best)})
 
