@@ -20,6 +20,9 @@ DELAY_SECONDS = 10
 
 _PICKUP = "partition int, offset long, trip_id long, start_location_id int, pickup_time long"
 STATE = {"marks": "slot long, latest long", "open": _PICKUP, "closed": "until long"}
+# With this table in its state, the stage also remembers trips, so that one that is sent again counts once.
+TRIP_STATE = {"trips": "trip_id long, pickup_time long"}
+TRIP_MEMORY = 7 * 86_400
 OUTPUTS = {
     "impossible": f"{_PICKUP}, timestamp timestamp",
     "late": _PICKUP,
@@ -35,7 +38,9 @@ def guarded_step(records: DataFrame | None, state: Tables, keep: Keep) -> Tables
     counted once no slot can bring it timely pickups any more, or, without new records, once the latest pickup is 10 seconds past it; what comes for it after
     that is late.
 
-    Timely pickups of open hours stay in ``open`` one by one, so that copies of a record count once even if they arrive apart.
+    Timely pickups of open hours stay in ``open`` one by one, so that copies of a record count once even if they arrive apart. If the state has ``trips``, only
+    the first possible record of a trip counts, in the order of ``(partition, offset)`` within a micro-batch. One that is sent again is neither timely nor late. Trips
+    are remembered for ``TRIP_MEMORY`` seconds after their pickup.
     """
     spark = state["marks"].sparkSession
     columns = [f.split()[0] for f in _PICKUP.split(", ")]
@@ -54,7 +59,11 @@ def guarded_step(records: DataFrame | None, state: Tables, keep: Keep) -> Tables
         impossible = new.where("NOT possible").select(*columns, "timestamp")
         latest = F.max(F.when(F.col("possible"), F.col("pickup_time"))).alias("latest")
         slots = slots.unionByName(new.groupBy("slot").agg(latest)).groupBy("slot").agg(F.max("latest").alias("latest"))
-        judged = new.where("possible").join(running_watermark(slots, "slot", "latest", DELAY_SECONDS), "slot", "left")
+        pickups = new.where("possible")
+        if "trips" in state:
+            pickups = keep(_first_records(pickups, state["trips"]))
+            trips = state["trips"].unionByName(pickups.where("trip_id IS NOT NULL").select("trip_id", "pickup_time"))
+        judged = pickups.join(running_watermark(slots, "slot", "latest", DELAY_SECONDS), "slot", "left")
         is_late = F.coalesce(_hour_end() <= F.greatest("watermark", F.lit(until).cast("long")), F.lit(False))
         judged = keep(judged.select(*columns, is_late.alias("is_late")))
         late = judged.where("is_late").select(*columns)
@@ -72,7 +81,11 @@ def guarded_step(records: DataFrame | None, state: Tables, keep: Keep) -> Tables
         .agg(F.count("*").alias("trip_count"), F.min("pickup_time").alias("first"), F.max("pickup_time").alias("last"))
         .select(seconds_to_ts("hour").alias("hour_start"), "trip_count", seconds_to_ts("first").alias("first_trip_time"), seconds_to_ts("last").alias("last_trip_time"))
     )
-    return {
+    left = {}
+    if "trips" in state:
+        newest_pickup = max((m["latest"] for m in marks if m["latest"] is not None), default=0)
+        left["trips"] = (state["trips"] if records is None else trips).where(F.col("pickup_time") > newest_pickup - TRIP_MEMORY)
+    return left | {
         "marks": spark.createDataFrame([(m["slot"], m["latest"]) for m in marks], STATE["marks"]),
         "closed": spark.createDataFrame([(until,)], STATE["closed"]),
         "open": timely.where(~ended),
@@ -84,3 +97,10 @@ def guarded_step(records: DataFrame | None, state: Tables, keep: Keep) -> Tables
 
 def _hour_end():
     return bucket_start_seconds("pickup_time", HOUR_SECONDS) + HOUR_SECONDS
+
+
+def _first_records(pickups: DataFrame, known: DataFrame) -> DataFrame:
+    """The first record of every trip that is not ``known`` yet, and all records that name no trip."""
+    fields = ["partition", "offset", "start_location_id", "pickup_time", "slot"]
+    named = pickups.where("trip_id IS NOT NULL").groupBy("trip_id").agg(F.min(F.struct(*fields)).alias("first")).select("trip_id", "first.*")
+    return named.join(known, "trip_id", "left_anti").unionByName(pickups.where("trip_id IS NULL").select("trip_id", *fields))

@@ -76,6 +76,21 @@ def test_guarded_hours_come_once_over_several_runs(spark, scratch):
     assert topic.count() == topic.select("key").distinct().count() == sum(r["trip_count"] > 0 for r in got)
 
 
+def test_trips_sent_again_after_their_hour_count_once(spark, scratch):
+    """Made-up pickups of three hours, of which a later run brings copies under new offsets."""
+    folder = f"{scratch}/data/start_messages.parquet"
+    first = trip_records(spark, [(t, t + 1) for t in range(0, 10_900, 60)])
+    first.write.parquet(folder)
+    before = spark_rows(streams.unique_trip_hours(spark, f"{scratch}/data", f"{scratch}/run"))
+    again = first.withColumn("offset", F.col("offset") + 1000).withColumn("timestamp", F.timestamp_seconds(F.lit(NOON + 20_000)))
+    again.write.mode("append").parquet(folder)
+    assert [r[1:3] for r in before[1]] == [(60, 0)] * 3
+    assert spark_rows(streams.unique_trip_hours(spark, f"{scratch}/data", f"{scratch}/run")) == before
+    plain = streams.guarded_hourly_stream(spark, f"{scratch}/data", f"{scratch}/plain").orderBy("hour_start").collect()
+    # The copies still find the third hour open, as it closed only with the slot before theirs.
+    assert [(r["trip_count"], r["late_count"]) for r in plain] == [(60, 60), (60, 60), (120, 0)]
+
+
 def test_repeated_and_split_loads_leave_one_table(spark, sf0001, scratch):
     root = f"{scratch}/loads"
     records = loads.hourly_records(spark, sf0001).withColumn("load_start", F.date_trunc("day", "timestamp"))
