@@ -3,7 +3,8 @@
 Every text is a worklist of layers. A layer is scanned, then unwrapped: URL and
 Unicode escapes are decoded in place, base64 runs and the compressed data in them become
 layers of their own, and these are scanned and unwrapped in turn until nothing new
-appears. Each character of a layer knows its place in the original text, so a secret found
+appears. Escapes give bytes, so compressed data is also found where it was written
+with them. Each character of a layer knows its place in the original text, so a secret found
 five layers down is reported where its outermost encoding stands.
 """
 
@@ -36,7 +37,12 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+_ESCAPES = re.compile(
+    r"""(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|\\[0-3][0-7]{2}|\\[0abfnrtv\\'"/]|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});"""
+)
+_LETTERS = dict(zip("0abfnrtv", "\0\a\b\f\n\r\t\v"))
+# How gzip, zlib, bzip2 and zstandard data start, its skippable frames included.
+_PACKED = re.compile(r"\x1f\x8b|x[\x01^\x9c\xda]|BZh[1-9]|\(\xb5/\xfd|[P-_]\*M\x18")
 _BREAK = re.compile(r"[ \t\r]*+(?:\n|\\r\\n|\\n)[ \t\r\n]*+")
 # At least 20 characters, with or without line breaks among them.
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:{_BREAK.pattern})?+[A-Za-z0-9+/_-]){{19,}}+={{0,2}}")
@@ -171,6 +177,11 @@ def find_secrets(text: str, depth: int = 0) -> tuple[list[Span], list[Span], lis
             for start, kind, end in plain_secrets(layer.text):
                 lo, hi = layer.source(start, end)
                 known.add((lo, kind, hi))
+            for start, end in packed_ranges(layer.text):
+                kinds, complete = packed_kinds(layer.text[start:end].encode("latin-1"), depth + 1)
+                lo, hi = layer.source(start, end)
+                known |= {(lo, kind, hi) for kind in kinds}
+                unopened |= set() if complete else {(lo, 0, hi)}
         work += [inner for inner in (unescaped(layer), narrowed(layer)) if inner]
         for run, lines in base64_runs(layer.text):
             data = decoded(run)
@@ -257,8 +268,44 @@ def opened(pieces: Iterator[bytes]) -> Iterator[bytes]:
     yield held
 
 
+def packed_ranges(text: str) -> Iterator[tuple[int, int]]:
+    """Where a text whose characters stand for bytes holds compressed data."""
+    found = _PACKED.search(text)
+    while found:
+        end = packed_end(text, found.start())
+        if end > found.start():
+            yield found.start(), end
+        found = _PACKED.search(text, max(end, found.start() + 1))
+
+
+def packed_end(text: str, at: int) -> int:
+    """The end of the compressed members that follow one another from ``at``, or of what can be read of them."""
+
+    def bytes_from(at: int) -> bytes:
+        part = text[at : at + _STEP]
+        return part.encode("latin-1") if part.isascii() or max(part) < "\u0100" else b""
+
+    while make := _opener(bytes_from(at)):
+        unit = make()
+        while not unit.eof and (part := bytes_from(at)):
+            try:
+                more = unit.decompress(part, PIECE) if isinstance(unit, bz2.BZ2Decompressor) else unit.decompress(part)
+                while more and not unit.eof and not getattr(unit, "needs_input", True):
+                    more = unit.decompress(b"", PIECE)
+            except _DAMAGED:
+                return at
+            at += len(part)
+        if not unit.eof:
+            break
+        at -= len(unit.unused_data)
+    return at
+
+
 def unescaped(layer: Layer) -> Layer | None:
-    """The layer with one level of URL, Unicode and character escapes decoded; None if it has none."""
+    """The layer with one level of URL, Unicode and character escapes decoded; None if it has none.
+
+    URL escapes become one character for each byte, as base64 does.
+    """
     text, pieces, starts, ends, at = layer.text, [], [], [], 0
     if "%" not in text and "\\" not in text and "&#" not in text:
         return None
@@ -296,18 +343,20 @@ def narrowed(layer: Layer) -> Layer | None:
 
 def _decode_escape(run: str) -> str:
     if run[0] == "%":
-        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+        return bytes.fromhex(run.replace("%", "")).decode("latin-1")
     if run[0] == "&":
         code = int(run[3:-1], 16) if run[2] in "xX" else int(run[2:-1])
         return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
+    if run[1] == "u":
+        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
     if run[1] == "x":
         return chr(int(run[2:], 16))
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+    return chr(int(run[1:], 8)) if len(run) == 4 else _LETTERS.get(run[1], run[1])
 
 
 def _width(run: str, char: str) -> int:
     if run[0] == "%":
-        return 3 * len(char.encode("utf-8"))
+        return 3
     if run[:2] == "\\u":
         return 6 if char < "\U00010000" else 12
     return len(run)
