@@ -9,6 +9,10 @@ until the chains are followed to their ends.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +50,7 @@ def write_pages(
     copies = large.groupBy("digest", "size").agg(F.max("page_id").alias("full"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(copies, ["digest", "size"]).where("page_id <> full").select("page_id", "digest", "full").distinct().checkpoint()
     # Few revisits go to the pages; beyond that, the pages are shuffled to them.
-    rows = rows.join(F.broadcast(revisits) if revisits.count() <= MAX_BROADCAST_ROWS else revisits, ["page_id", "digest"], "left")
+    rows = rows.join(_sent(revisits), ["page_id", "digest"], "left")
     revisit = F.col("full").isNotNull()
     urn = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")))
     # A line break or blank in a URL would break the header.
@@ -64,46 +68,66 @@ def write_pages(
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives at ``path``: ``file, offset, header, content`` (all bytes after the header)."""
-    checkpoint_root(spark)
+    """The records of the archives at ``path``: ``file, offset, header, content`` (all bytes after the header).
+
+    What lies between two ``WARC/1.0`` lines is a part. Offsets and lengths alone tell which parts are records, so
+    contents are neither sorted nor shuffled, but for records that hold such a line themselves.
+    """
     lines = spark.read.option("lineSep", _START).text(path).select(
-        F.col("value").cast("binary").alias("part"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
+        F.col("value").cast("binary").alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split")
     )
-    # A file's parts in order give every part its place; one window holds one archive.
-    in_file = Window.partitionBy("file").orderBy("split", "line")
     header = F.substring_index(F.col("part").cast("string"), _BLANK, 1)
     record_length = len(_START) + F.octet_length(header) + len(_BLANK) + _field("Content-Length", header).try_cast("long") + len(_END)
-    parts = (
-        lines.select("*", (F.octet_length("part").cast("long") + len(_START)).alias("length"), record_length.alias("record_length"))
-        .withColumn("offset", F.sum("length").over(in_file) - F.col("length") - len(_START))
-        .where("offset >= 0")
-    )
+    # Written once, because a second scan may split the files at other places.
+    table = run_folder(spark, "warc-parts")
+    placed = lines.mapInArrow(_within_splits, "part binary, file string, split long, at long, length long")
+    placed.withColumn("record_length", record_length).write.parquet(table)
+    parts = spark.read.parquet(table)
+
+    before = F.sum("size").over(Window.partitionBy("file").orderBy("split")) - F.col("size")
+    splits = parts.groupBy("file", "split").agg(F.sum("length").alias("size")).select("file", "split", before.alias("before")).checkpoint()
+    offset = F.col("before") + F.col("at") - len(_START)
+    parts = parts.join(_sent(splits), ["file", "split"]).withColumn("offset", offset).where("offset >= 0")
+
     places = parts.select("file", "offset", (F.col("offset") + F.col("record_length")).alias("next")).checkpoint()
-    # False starts are few, and belong to the record before them.
-    false = places.join(reachable(places), ["file", "offset"], "left_anti").groupBy("file").agg(F.collect_set("offset").alias("false"))
-    true = ~F.coalesce(F.array_contains("false", F.col("offset")), F.lit(False))
-    by_offset = Window.partitionBy("file").orderBy("offset")
-    owned = (
-        parts.select("file", "offset", "part")
-        .join(false, "file", "left")
-        .select("file", "offset", "part", true.alias("true"))
-        .withColumn("start", F.max(F.when(F.col("true"), F.col("offset"))).over(by_offset))
-    )
-    piece = F.struct("offset", F.when(F.col("true"), F.col("part")).otherwise(F.concat(F.lit(_START).cast("binary"), "part")).alias("bytes"))
-    whole = owned.where("start IS NOT NULL").groupBy("file", "start").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    record = F.aggregate("pieces", F.lit("").cast("binary"), lambda s, p: F.concat(s, p["bytes"]))
-    header = F.substring_index(F.col("record").cast("string"), _BLANK, 1)
+    true = reachable(places).withColumn("true", F.col("offset"))
+    # A false start belongs to the record before it.
+    start = F.max("true").over(Window.partitionBy("file").orderBy("offset"))
+    owned = places.select("file", "offset").join(true, ["file", "offset"], "left").select("file", "offset", start.alias("start"))
+    shared = F.count("*").over(Window.partitionBy("file", "start"))
+    broken = owned.withColumn("n", shared).where("n > 1").select("file", "offset", "start").checkpoint()
+    records = parts.select("file", "offset", F.col("part").alias("record"))
+    if not broken.isEmpty():
+        first = F.col("offset") == F.col("start")
+        piece = F.struct("offset", F.when(first, F.col("part")).otherwise(F.concat(F.lit(_START).cast("binary"), "part")).alias("bytes"))
+        pieces = parts.join(_sent(broken), ["file", "offset"]).groupBy("file", "start").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        mended = pieces.select("file", "start", F.aggregate("pieces", F.lit("").cast("binary"), lambda s, p: F.concat(s, p["bytes"])))
+        records = records.join(_sent(broken.select("file", "offset")), ["file", "offset"], "left_anti").union(mended)
     size = _field("Content-Length", F.col("header")).cast("int")
-    return (
-        whole.select("file", F.col("start").alias("offset"), record.alias("record"))
-        .select("*", header.alias("header"))
-        .select("file", "offset", "header", F.substring("record", F.octet_length("header") + len(_BLANK) + 1, size).alias("content"))
+    return records.withColumn("header", F.substring_index(F.col("record").cast("string"), _BLANK, 1)).select(
+        "file", "offset", "header", F.substring("record", F.octet_length("header") + len(_BLANK) + 1, size).alias("content")
     )
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """``rows`` to be joined: sent to the other side if they are few, else left to a shuffle."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the length of each part, its ``WARC/1.0`` line included, and the length of all before it in its split."""
+    last, at = None, 0
+    for batch in batches:
+        lengths = [n + len(_START) for n in pc.binary_length(batch["part"]).to_pylist()]
+        before = []
+        for split, length in zip(zip(batch["file"].to_pylist(), batch["split"].to_pylist()), lengths):
+            last, at = split, at if split == last else 0
+            before.append(at)
+            at += length
+        columns = [*batch.columns, pa.array(before, pa.int64()), pa.array(lengths, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "file", "split", "at", "length"])
+
+
 def reachable(places: DataFrame) -> DataFrame:
     """Of the candidates ``file, offset, next``, those that the chain from each file's first one reaches."""
     by_offset = Window.partitionBy("file").orderBy("offset")

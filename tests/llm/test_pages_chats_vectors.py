@@ -70,6 +70,35 @@ def test_a_repeated_page_id_keeps_its_own_payload(spark, scratch):
     assert sorted(got, key=str) == [(1, "response", "a" * 2000), (1, "revisit", None), (2, "response", "b" * 2000)]
 
 
+def test_archives_of_random_pages_equal_a_plain_reading(spark, scratch, monkeypatch):
+    # Made-up pages from few pieces, so that copies and false record starts abound; read in small splits.
+    rng = np.random.default_rng(3)
+    pieces = ["WARC/1.0\r\n", "\r\n\r\n", "Content-Length: 7\r\n", "é" * 300, "x" * 400, "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"]
+    htmls = ["".join(pieces[i] for i in rng.integers(0, len(pieces), rng.integers(0, 9))) for _ in range(120)]
+    htmls += htmls[:60]
+    pages = spark.createDataFrame([(i, "u", h, "x", 1) for i, h in enumerate(htmls)], "page_id long, url string, html string, file string, offset int")
+    last = {h: i for i, h in enumerate(htmls)}
+    expected = []
+    for i, html in enumerate(htmls):
+        data = html.encode()
+        full = last[html] if len(data) >= 1000 and last[html] != i else None
+        expected.append((i, len(data), hashlib.sha1(data).hexdigest(), "response" if full is None else "revisit", full))
+    assert 20 < sum(e[3] == "revisit" for e in expected) < 100
+    monkeypatch.setattr(warc, "MAX_BROADCAST_ROWS", 0)
+    warc.write_pages(pages.repartition(2), f"{scratch}/plain", compression="none")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        got = warc.read_pages(spark, f"{scratch}/plain").orderBy("page_id").drop("url", "html").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == expected
+
+
+def test_no_pages_give_no_records(spark, scratch):
+    warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert warc.read_pages(spark, f"{scratch}/none").count() == 0
+
+
 def test_archives_round_trip_with_record_starts_in_payloads(spark, scratch):
     # Made-up payloads that hold whole and broken record headers.
     fake = "x" * 50 + "\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 10\r\n\r\n"
