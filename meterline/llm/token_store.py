@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.shards import SEPARATOR, write_bytes
@@ -33,6 +33,7 @@ SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+SHARD_TEXT_BYTES = 256 << 20
 
 INDEX = np.dtype([("doc_id", "<i8"), ("null", "u1"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4")])
 FOOTER = np.dtype(
@@ -44,20 +45,26 @@ _BATCH_BYTES = 4 << 20
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, shards: int | None = None, sample_docs: int = SAMPLE_DOCS
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int = 1,
+    shards: int | None = None,
+    sample_docs: int = SAMPLE_DOCS,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
 ) -> None:
     """Encode ``docs`` (``doc_id, text``), end each document with ``end_id``, and write a store at ``path``.
 
     The dictionary is trained on at most ``sample_docs`` documents, chosen by a hash of their ids,
     and at most ``SAMPLE_CHARS`` characters of each; the files hold whole texts.
-    ``shards`` defaults to the session's shuffle partitions; a shard is read whole, so choose
-    as many as keep one below about 100 MB. A null text has no ids but the end.
+    A shard is read whole, so ``shards`` defaults to as many as hold about ``shard_text_bytes`` bytes of text each, which
+    makes files of about 100 MB, and to the session's shuffle partitions at least. A null text has no ids but the end.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dictionary = _train(docs, tokenizer, end_id, sample_docs)
+    dictionary, size = _train(docs, tokenizer, end_id, sample_docs)
     write_bytes(spark.createDataFrame([(bytearray(dictionary),)], "value binary").coalesce(1), f"{path}/dictionary")
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // shard_text_bytes))
     parts = (
         docs.repartitionByRange(shards, "doc_id")
         .sortWithinPartitions("doc_id")
@@ -126,17 +133,23 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-def _train(docs: DataFrame, tokenizer: str, end_id: int, sample_docs: int) -> bytes:
-    """A dictionary from a bounded sample's id arrays; empty if these are too few or too short for one."""
+def _train(docs: DataFrame, tokenizer: str, end_id: int, sample_docs: int) -> tuple[bytes, int]:
+    """A dictionary from a bounded sample's id arrays, empty if these are too few or too short for one; and the bytes of all texts."""
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(sample_docs).collect()
-    sample = docs.where(F.col("doc_id").isin([r["doc_id"] for r in chosen])).limit(sample_docs)
-    texts = sample.orderBy("doc_id").select(F.substring("text", 1, SAMPLE_CHARS)).collect()
+    if not chosen:
+        return b"", 0
+    # The pass that fetches the sample reads every text, so it also adds up their sizes.
+    total = Observation()
+    seen = docs.observe(total, F.sum(F.octet_length("text")).alias("bytes"))
+    sample = seen.where(F.col("doc_id").isin([r["doc_id"] for r in chosen])).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    texts = sample.orderBy("doc_id", "text").limit(sample_docs).select("text").collect()
     end = np.array([end_id], "<u4").tobytes()
     samples = [encoder(tokenizer).encode(r[0]) + end for r in texts]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        dictionary = b""
+    return dictionary, total.get["bytes"] or 0
 
 
 def _shard_writer(tokenizer: str, end_id: int, dictionary: bytes):
