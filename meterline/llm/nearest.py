@@ -67,8 +67,6 @@ def nearest_neighbours(
 
     # The cells of one first-half centroid are searched together, in blocks of bounded size on both sides.
     rows = spark.createDataFrame([(i, -(-int(n) // BLOCK)) for i, n in enumerate(sizes.sum(axis=1)) if n], "row int, blocks int")
-    # A few queries are little data but much work, so they are dealt to many tasks.
-    asked = asked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ask")
     visits = asked.mapInArrow(_walker(index, sizes, max(LEAST_SEEN, int(share * stats["n"]))), "row int, cols array<int>, ask long, embedding array<double>")
     visits = visits.join(rows, "row").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).checkpoint()
     parts = visits.groupBy("row", "block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
