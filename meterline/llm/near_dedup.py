@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components
@@ -28,6 +28,9 @@ from meterline.session import checkpoint_root, table_path
 HALF_WIDTH = 4
 MISSED = 0.0005
 BLOCK = 512
+LONG_SET = 4096
+SALTS = 64
+COUNTERS = 1 << 20
 
 _SLICE = 4096
 _SIGNATURE = "doc_id long, n_shingles long, content binary, lefts array<long>, rights array<long>"
@@ -61,7 +64,8 @@ def _classes(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "lefts", "rights")).alias("first"))
         .select("content", "first.*")
     )
-    groups = _groups(sets)
+    lengths = signed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    groups = _groups(sets).join(lengths, "doc_id").checkpoint()
     # Only documents in groups are compared, some of them twice, so their texts are set apart once.
     texts = docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
     links = _compare(groups, texts, percent, shingle_words)
@@ -174,20 +178,18 @@ def _groups(sets: DataFrame) -> DataFrame:
         .checkpoint()
     )
     leaders = entries.groupBy("entry").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return entries.join(leaders, "entry").select("leader", "doc_id").distinct().checkpoint()
+    return entries.join(leaders, "entry").select("leader", "doc_id").distinct()
 
 
 def _compare(groups: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Links ``a, b`` that connect the linked documents of every group.
+    """Links ``a, b`` that connect the linked documents of every group (``leader, doc_id, n_shingles``).
 
-    A group of more than ``BLOCK`` documents is dealt into parts, and each part is compared together
-    with the group's leader. Documents that link with it are one class already; only the others are
-    compared with the rest of the group, so a group of near copies costs about as much as its size.
+    A group too large for one block is dealt into parts, and each part is compared together
+    with the group's leader. Documents that link with it are one class already. The others may still link with any
+    document of the group; they are compared only with those that share a rare shingle with them.
     """
-    sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    dealt = groups.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    own_part = F.when(F.col("doc_id") == F.col("leader"), every_part).otherwise(F.array("part"))
+    dealt = _dealt(groups)
+    own_part = F.when(F.col("doc_id") == F.col("leader"), _up_to("parts")).otherwise(F.array("part"))
     blocks = dealt.select("doc_id", "leader", F.explode(own_part).alias("part"))
     links = _linked(blocks, ["leader", "part"], docs, percent, shingle_words).checkpoint()
 
@@ -196,18 +198,105 @@ def _compare(groups: DataFrame, docs: DataFrame, percent: int, shingle_words: in
     loose = dealt.where("parts > 1 AND doc_id <> leader").join(to_leader, ["leader", "doc_id"], "left_anti").checkpoint()
     if loose.isEmpty():
         return links
-    shares = loose.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
-    every_share = F.sequence(F.lit(0), F.col("shares") - 1)
-    asking = loose.join(shares, "leader").withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares").cast("int"))
+    members = _of_leaders(groups, loose.select("leader").distinct()).select("doc_id", "n_shingles").distinct()
+    asking = loose.select("doc_id", F.lit(True).alias("asks")).distinct()
+    members = members.join(asking, "doc_id", "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+    rare = _rare_groups(members, docs, percent, shingle_words)
+
+    dealt = _dealt(rare)
+    shares = rare.where("asks").groupBy("leader").agg(_blocks_needed().alias("shares"))
+    share = F.pmod(F.xxhash64("doc_id", F.lit(2)), "shares").cast("int")
+    both = _of_leaders(dealt, shares).withColumn("share", share)
     blocks = (
-        dealt.join(shares, "leader")
-        .select("doc_id", "leader", "part", F.explode(every_share).alias("share"))
-        .union(asking.select("doc_id", "leader", F.explode(every_part).alias("part"), "share"))
+        both.select("doc_id", "leader", "part", F.explode(_up_to("shares")).alias("share"))
+        .union(both.where("asks").select("doc_id", "leader", F.explode(_up_to("parts")).alias("part"), "share"))
         .distinct()
     )
     return links.union(_linked(blocks, ["leader", "part", "share"], docs, percent, shingle_words))
 
 
+def _up_to(column: str) -> Column:
+    return F.sequence(F.lit(0), F.col(column) - 1)
+
+
+def _blocks_needed() -> Column:
+    """How many blocks a group fills; a set of many shingles takes the room of several documents."""
+    room = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / LONG_SET))
+    return F.ceil(F.sum(room) / BLOCK).cast("int")
+
+
+def _dealt(groups: DataFrame) -> DataFrame:
+    """``groups`` with the number of ``parts`` of each group and the ``part`` of each document."""
+    large = groups.groupBy("leader").agg(_blocks_needed().alias("parts")).where("parts > 1")
+    return (
+        _of_leaders(groups, large, "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int"))
+    )
+
+
+def _of_leaders(groups: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """``groups`` joined with ``facts`` about a few leaders; the rows of one leader are spread over ``SALTS`` keys."""
+    salted = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    return groups.withColumn("salt", salt).join(salted, ["leader", "salt"], how).drop("salt")
+
+
+def _rare_groups(members: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """``leader, doc_id, n_shingles, asks``: members with the smallest member that shares a rare shingle with them.
+
+    With all shingles in one fixed order, two linked sets always have one in common among the first
+    ``n - ceil(n * percent / 100) + 1`` of each, ``n`` being its size. The order here puts rare shingles first, so documents
+    that merely hold the same template do not meet, and no link is lost. How common a shingle is need not be exact, so
+    it is counted in a table of ``COUNTERS`` numbers. Groups without a document that ``asks`` are left out.
+    """
+    counted = docs.mapInArrow(_counter(shingle_words), "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["at"].to_numpy()] = counted["n"].to_numpy()
+    rare = docs.mapInArrow(_rarest(counts, percent, shingle_words), "doc_id long, rare array<long>")
+    held = members.join(rare, "doc_id").select("doc_id", "n_shingles", "asks", F.explode("rare").alias("shingle")).checkpoint()
+    leaders = (
+        held.groupBy("shingle")
+        .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.max("asks").alias("asked"))
+        .where("asked AND leader < last")
+        .select("shingle", "leader")
+    )
+    return held.join(leaders, "shingle").select("leader", "doc_id", "n_shingles", "asks").distinct().checkpoint()
+
+
+def _counter(shingle_words: int):
+    """In how many documents of a task the shingles of each counter occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column(1):
+                np.add.at(counts, _counter_of(shingle_set(text.as_py(), shingle_words)), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], names=["at", "n"])
+
+    return count
+
+
+def _counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rarest(counts: np.ndarray, percent: int, shingle_words: int):
+    """The first shingles of each document in the order of ``counts``, as many as a linked one cannot miss."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for text in batch.column(1):
+                shingles = shingle_set(text.as_py(), shingle_words)
+                first = len(shingles) - -(-len(shingles) * percent // 100) + 1 if len(shingles) else 0
+                rare.append(shingles[np.lexsort((shingles, counts[_counter_of(shingles)]))[:first]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64()))], names=["doc_id", "rare"])
+
+    return pick
+
+
 def _linked(blocks: DataFrame, key: list[str], docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Links ``a, b`` that span the linked documents of every block, a block being the rows with one ``key``."""
     return (
