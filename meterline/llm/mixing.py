@@ -24,6 +24,7 @@ BLOCKS = 1024
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SHARD_LEVELS = 4
+BROADCAST_BYTES = 64 << 20
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -75,7 +76,11 @@ def _planned(docs: DataFrame, weights: Sequence[float], max_repeats: int, shard_
     sized = docs.select(row.alias("row"), "source", size.alias("size"), block.alias("block"))
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words")).checkpoint()
     drawn = _drawn_blocks(blocks, weights, max_repeats, seed).checkpoint()
-    plan = _deal(drawn, shard_levels, seed).withColumnsRenamed({"source": "of_source", "block": "of_block"})
+    plan = _deal(drawn, shard_levels, seed).withColumnsRenamed({"source": "of_source", "block": "of_block"}).checkpoint()
+    # The plan grows with the sources, not with the texts; while it is small, the texts need not move to meet it.
+    row_bytes = F.coalesce(F.octet_length("of_source"), F.lit(0)) + F.size("shards") * 4 + 100
+    if (plan.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        plan = F.broadcast(plan)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
 
 

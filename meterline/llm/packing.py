@@ -22,7 +22,8 @@ from meterline.session import checkpoint_root, table_path
 
 BATCH_PIECES = 20_000
 
-_PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PLACED = "at long, " + _PIECE + ", sequence_id long, offset long"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,9 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], np.float64)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: Capacity = Capacity(), with_ids: bool = False
+) -> DataFrame:
     """The pieces of ``docs`` (``doc_id, text``) with their places in sequences.
 
     A document's ids end with ``end_id``; only documents longer than a sequence are cut. A piece has its number
@@ -46,14 +49,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: C
     from ``offset`` on, without gaps. A null or empty text is the end id alone.
 
     Pieces are dealt at random into batches of about ``BATCH_PIECES``, and each batch is packed on its own.
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur. ``with_ids`` adds ``ids``, the token ids of each piece.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = docs.mapInArrow(_cutter(tokenizer, end_id, capacity.tokens), _PLACED.rsplit(", ", 2)[0]).checkpoint()
+    pieces = docs.mapInArrow(_cutter(tokenizer, end_id, capacity.tokens, with_ids), _PIECE + (", ids array<int>" if with_ids else ""))
+    pieces = pieces.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     batches = max(1, round(pieces.count() / BATCH_PIECES))
     batch = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(batches))
-    return pieces.groupBy(batch.alias("batch")).applyInPandas(_packer(capacity), _PLACED)
+    placed = pieces.drop("ids").groupBy(batch.alias("batch")).applyInPandas(_packer(capacity), _PLACED)
+    # Ids stay out of the packing, which needs lengths alone, so that a batch is small.
+    return (placed.join(pieces.select("at", "ids"), "at") if with_ids else placed).drop("at")
+
+
+def packed_sequences(pieces: DataFrame) -> DataFrame:
+    """``sequence_id, ids, lengths``: the training sequences that packed ``pieces`` with ``ids`` make up.
+
+    ``lengths`` are those of the pieces in order, which tell where attention must not reach across documents.
+    """
+    inside = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("p")
+    return pieces.groupBy("sequence_id").agg(inside).select("sequence_id", F.flatten("p.ids").alias("ids"), F.col("p.length").alias("lengths"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +76,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(spark.read.parquet(table_path(data_dir, "documents")), tokenizer_json())
 
 
-def _cutter(tokenizer: str, end_id: int, most: int):
+def _cutter(tokenizer: str, end_id: int, most: int, with_ids: bool):
     end, step = np.array([end_id], "<u4").tobytes(), most * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
         for batch in batches:
-            rows = []
+            rows, parts = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = words.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, zlib.crc32(part)))
+                    if with_ids:
+                        parts.append(np.frombuffer(part, "<i4"))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                columns.append(pa.array(parts, pa.list_(pa.int32())))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return cut
 
@@ -83,7 +104,7 @@ def _cutter(tokenizer: str, end_id: int, most: int):
 def _packer(capacity: Capacity):
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
-        pieces = pieces[["doc_id", "piece", "start", "length", "ids_crc32"]]
+        pieces = pieces[["at", "doc_id", "piece", "start", "length", "ids_crc32"]]
         bins, offsets = best_fit(pieces["length"].to_numpy(), capacity)
         return pieces.assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
