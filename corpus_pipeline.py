@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2048 tokens."""
-    return pack_documents(docs, tokenizer_json())
+    """Pack the documents into sequences of at most 2048 tokens, with the token ids of each piece."""
+    return pack_documents(docs, tokenizer_json(), with_ids=True)
 
 
 STAGES = [
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents; returns where each piece of text lies in the packed sequences."""
+    """All stages over the documents; returns the token ids of each piece of text and where it lies in the packed sequences."""
     folder = run_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
