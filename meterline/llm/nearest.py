@@ -23,14 +23,15 @@ from meterline.session import checkpoint_root, table_path
 
 SAMPLE = 20_000
 CENTROIDS = 128
-SHARE = 0.4
+TRIED = 256
+FOUND = 0.95
 LEAST_SEEN = 2000
 ROUNDS = 12
 BLOCK = 2048
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: str, k: int = 20, share: float = SHARE, centroids: int = CENTROIDS, sample: int = SAMPLE
+    vectors: DataFrame, is_query: str, k: int = 20, share: float | None = None, centroids: int = CENTROIDS, sample: int = SAMPLE
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row that fits the SQL condition ``is_query``, its ``k`` nearest other rows.
 
@@ -38,8 +39,8 @@ def nearest_neighbours(
     ``vec_id``. Vectors that are null, zero, of another length than most, or hold null or non-finite components take no
     part. Centroids are fitted on at most ``sample`` vectors; every vector is indexed.
 
-    A query looks at the given ``share`` of the vectors, and at ``LEAST_SEEN`` at least. The default finds over 90 % of the true neighbours even among
-    vectors without any clusters, the hardest case; clustered ones need a few hundredths.
+    A query looks at the given ``share`` of the vectors, and at ``LEAST_SEEN`` at least. Without one, the share is what finds ``FOUND`` of the true
+    neighbours within the sample: a few hundredths if the vectors have clusters, over a third if they have none.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -59,7 +60,9 @@ def nearest_neighbours(
     asked = usable.where("asks").groupBy("embedding").agg(F.min("vec_id").alias("ask"))
 
     stats = entries.agg(F.count("*").alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)).alias("longest")).first()
-    index = MultiIndex(_sample(entries, sample), centroids, stats["longest"])
+    fitted = _sample(entries, sample)
+    index = MultiIndex(fitted, centroids, stats["longest"])
+    share = index.share_needed(fitted, k) if share is None else share
     placed = entries.mapInArrow(_placer(index), "row int, col int, vec_id long, embedding array<double>").checkpoint()
     sizes = np.zeros((len(index.halves[0]), len(index.halves[1])), np.int64)
     for cell in placed.groupBy("row", "col").count().collect():  # at most centroids ^ 2 cells
@@ -67,6 +70,8 @@ def nearest_neighbours(
 
     # The cells of one first-half centroid are searched together, in blocks of bounded size on both sides.
     rows = spark.createDataFrame([(i, -(-int(n) // BLOCK)) for i, n in enumerate(sizes.sum(axis=1)) if n], "row int, blocks int")
+    # The walk costs far more than its few input bytes tell, so the queries are dealt to many tasks.
+    asked = asked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ask")
     visits = asked.mapInArrow(_walker(index, sizes, max(LEAST_SEEN, int(share * stats["n"]))), "row int, cols array<int>, ask long, embedding array<double>")
     visits = visits.join(rows, "row").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).checkpoint()
     parts = visits.groupBy("row", "block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
@@ -118,6 +123,20 @@ class MultiIndex:
         """The nearest centroid of each half: a vector's row and column in the grid of cells."""
         return [distances(half, c).argmin(axis=1) for half, c in zip(self.split(vectors), self.halves)]
 
+    def share_needed(self, sample: np.ndarray, k: int) -> float:
+        """The share of all vectors that a walk must look at to find ``FOUND`` of the ``k`` nearest, tried with ``TRIED`` vectors of the sample."""
+        tried, k = sample[:TRIED], min(k, len(sample) - 1)
+        if k < 1:
+            return 1.0
+        nearness = tried @ sample.T
+        np.fill_diagonal(nearness, -np.inf)
+        nearest = np.argpartition(-nearness, k - 1, axis=1)[:, :k]
+        rows, cols = self.place(sample)
+        first, second = (distances(half, c) for half, c in zip(self.split(tried, query=True), self.halves))
+        far = first[:, rows] + second[:, cols]
+        seen = [np.searchsorted(np.sort(f), f[near], side="right") for f, near in zip(far, nearest)]
+        return float(np.quantile(np.concatenate(seen), FOUND)) / len(sample)
+
     def walk(self, query: np.ndarray, sizes: list[list[int]], enough: int) -> dict[int, list[int]]:
         """Columns to look at by row: cells by the summed distance of their centroids, until they hold ``enough`` vectors."""
         near = [distances(half, c)[0] for half, c in zip(self.split(query[None], query=True), self.halves)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from meterline.llm import chat_format, nearest, url_filter, warc
 
@@ -63,6 +65,25 @@ def test_nearest_neighbours_equal_brute_force_on_a_small_table(spark):
     assert nearest.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+@pytest.mark.parametrize("clusters", [0, 200])
+def test_most_neighbours_are_found_among_many_vectors(spark, clusters):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(24_000, 24))
+    if clusters:
+        vectors = vectors * 0.3 + random.normal(size=(clusters, 24))[random.integers(0, clusters, len(vectors))]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})).repartition(8)
+    got = nearest.nearest_neighbours(table, "vec_id % 100 = 0", k=10, sample=8000).toPandas().groupby("query_id")["vec_id"].agg(set)
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), 100)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    assert np.mean([len(got[i * 100] & set(b.tolist())) / 10 for i, b in enumerate(best)]) >= 0.9
+
+    # Vectors with clusters need a small part of the table only.
+    index = nearest.MultiIndex(vectors[:8000], nearest.CENTROIDS, 1.0)
+    assert index.share_needed(vectors[:8000], 10) < (0.1 if clusters else 0.6)
+
+
 def test_a_repeated_page_id_keeps_its_own_payload(spark, scratch):
     rows = [(1, "u", "a" * 2000), (1, "u", "b" * 2000), (2, "u", "b" * 2000)]
     warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/pages")
