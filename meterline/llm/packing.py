@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import small_batches
 from meterline.llm.tokens import ID_BYTES, encoder, tokenizer_json
 from meterline.session import checkpoint_root, table_path
 
@@ -81,7 +82,7 @@ def _cutter(tokenizer: str, end_id: int, most: int, with_ids: bool):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, parts = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = words.encode(text.as_py()) + end

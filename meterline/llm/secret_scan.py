@@ -23,6 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.llm.batches import small_batches
 from meterline.session import table_path
 
 KINDS = ("assign", "access", "hex")
@@ -96,7 +97,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     at = docs.columns.index("text")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array([None if t.as_py() is None else redacted(t.as_py(), mark) for t in batch.column(at)], pa.string())
             columns = [texts if i == at else column for i, column in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
