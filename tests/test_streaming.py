@@ -168,3 +168,22 @@ def test_stage_metrics_count_rows_dropped_behind_the_watermark(spark, scratch):
     metrics = json.loads(spark.read.text(f"{root}/metrics/hourly/run-{query.runId}").first()[0])
     assert metrics["input_rows"] == 5
     assert metrics["rows_dropped_by_watermark"] >= 1
+
+
+def test_a_batch_is_computed_once_and_all_at_once(spark):
+    """Two outputs read a batch whose every partition was computed by one job before they started."""
+    runs = spark.sparkContext.accumulator(0)
+    seen = []
+
+    def passed(batches):
+        runs.add(1)
+        yield from batches
+
+    def writer(batch, batch_id):
+        seen.append(runs.value)
+        batch.write.format("noop").mode("overwrite").save()
+
+    rows = spark.range(0, 64, 1, 16)
+    FanOut().add(writer).add(writer)(rows.mapInArrow(passed, rows.schema), 0)
+    assert seen == [16, 16]
+    assert runs.value == 16
